@@ -114,8 +114,11 @@ def read_trial_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_trials(df: DataFrame, path: str) -> str:
-    """Append finished trials to the log with the time they were logged."""
-    df.withColumn("fecha", F.localtimestamp()).write.mode("append").parquet(path)
+    """Append finished trials to the log, stamped with the time they were
+    logged unless they carry their own ``fecha``."""
+    if "fecha" not in df.columns:
+        df = df.withColumn("fecha", F.localtimestamp())
+    df.write.mode("append").parquet(path)
     return path
 
 

@@ -1,6 +1,7 @@
 """Column expressions used throughout the library (all JVM-side built-ins)."""
 
 from churnlab.functions.scalar import (
+    exact_mean,
     keyed_uniform,
     map_columns,
     math_transforms,
@@ -17,6 +18,7 @@ from churnlab.functions.scalar import (
 )
 
 __all__ = [
+    "exact_mean",
     "keyed_uniform",
     "map_columns",
     "math_transforms",

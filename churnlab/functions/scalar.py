@@ -18,6 +18,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a column (an aggregate) that does not depend on the order in
+    which rows are summed.
+
+    The values are summed as decimals, which is exact, and divided once, so
+    two groups with the same mean get the same double and ties in a ranking
+    on the mean stay ties on every cluster layout.  A plain ``avg`` of
+    doubles can differ in the last bit between runs.
+    """
+    v = _col(c)
+    return F.sum(v.cast("decimal(38,12)")).cast("double") / F.count(v)
+
+
 def period_ordinal(period: str | Column) -> Column:
     """YYYYMM -> year * 12 + month, so consecutive months differ by one."""
     p = _col(period)

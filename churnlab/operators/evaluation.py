@@ -58,9 +58,7 @@ def gain_at_cutoffs(curve: DataFrame, by: Sequence[str], ks: Iterable[int]) -> D
     """Cumulative gain at each list size ``k``; NULL when a group is shorter."""
     ks = [int(k) for k in ks]
     groups = curve.select(*by).distinct()
-    grid = groups.crossJoin(
-        F.broadcast(curve.sparkSession.createDataFrame([(k,) for k in ks], "k int"))
-    )
+    grid = groups.select(*by, F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
     at = curve.where(F.col("rank").isin(ks)).select(
         *by, F.col("rank").cast("int").alias("k"), F.col("gain_acum").alias("gain")
     )
@@ -221,8 +219,8 @@ def flag_top_k(
     ranked = prefix_sums(
         scores, by, [F.col(score).desc_nulls_last(), F.col(entity).asc()], rn="rank"
     )
-    ks_df = scores.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
-    return ranked.crossJoin(F.broadcast(ks_df)).select(
+    cut = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
+    return ranked.select("*", cut).select(
         *by, "k", entity, (F.col("rank") <= F.col("k")).cast("int").alias("predicted")
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.scalar import period_ordinal, row_gain
+from churnlab.operators.ordering import with_scalars
 from churnlab.spec import BAJA1, BAJA2, CONTINUA, DEFAULT, PanelSpec
 
 
@@ -48,7 +49,7 @@ def churn_label(
     staged = staged.withColumn("__p1", F.lead("__ord", 1).over(w)).withColumn(
         "__p2", F.lead("__ord", 2).over(w)
     )
-    staged = staged.crossJoin(F.broadcast(last))
+    staged = with_scalars(staged, last)
     o, p1, p2, P = F.col("__ord"), F.col("__p1"), F.col("__p2"), F.col("__last")
     label = (
         F.when((o < P) & (p1.isNull() | (p1 > o + 1)), F.lit(BAJA1))
@@ -62,12 +63,13 @@ def presence_grid(keys: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     """Every distinct entity crossed with every distinct period, flagged
     ``present`` where the key exists.
 
-    The period list is small and broadcast; the result is as large as the
-    grid itself, which is what the caller asked for.
+    The sorted list of distinct periods (one entry per month of the table)
+    is a single scalar value that every entity row explodes; the result is
+    as large as the grid itself, which is what the caller asked for.
     """
     entities = keys.select(spec.entity).distinct()
-    periods = keys.select(spec.period).distinct()
-    grid = entities.crossJoin(F.broadcast(periods))
+    periods = keys.agg(F.array_sort(F.collect_set(spec.period)).alias("__periods"))
+    grid = with_scalars(entities, periods).select(spec.entity, F.explode("__periods").alias(spec.period))
     present = keys.select(*spec.key).distinct().withColumn("present", F.lit(True))
     return grid.join(present, spec.key, "left").select(
         *spec.key, F.coalesce(F.col("present"), F.lit(False)).alias("present")
@@ -82,17 +84,22 @@ def churn_label_grid(keys: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     is skipped rather than seen as a gap.  Equals :func:`churn_label` when no
     calendar month is wholly missing.
     """
-    periods = keys.select(spec.period).distinct()
-    pw = Window.orderBy(spec.period)
-    # The period list has one row per month; a global window over it is tiny.
+    periods = keys.agg(F.array_sort(F.collect_set(spec.period)).alias("__periods"))
+    # (period, next period, period after) triples from the sorted list of
+    # the table's months: one scalar value, exploded by every entity.
     steps = periods.select(
-        spec.period,
-        F.lead(spec.period, 1).over(pw).alias("__m1"),
-        F.lead(spec.period, 2).over(pw).alias("__m2"),
+        F.transform(
+            "__periods",
+            lambda p, i: F.struct(
+                p.alias(spec.period),
+                F.get(F.col("__periods"), i + 1).alias("__m1"),
+                F.get(F.col("__periods"), i + 2).alias("__m2"),
+            ),
+        ).alias("__steps")
     )
     entities = keys.select(spec.entity).distinct()
     present = keys.select(*spec.key).distinct().withColumn("__here", F.lit(True))
-    grid = entities.crossJoin(F.broadcast(steps))
+    grid = with_scalars(entities, steps).select(spec.entity, F.inline("__steps"))
     grid = grid.join(present, spec.key, "left")
     w = Window.partitionBy(spec.entity).orderBy(spec.period)
     here1 = F.coalesce(F.lead("__here", 1).over(w), F.lit(False))

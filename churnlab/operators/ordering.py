@@ -42,6 +42,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if n <= max_rows else df
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row of ``df``.
+
+    Each column becomes a scalar subquery, which Spark evaluates once and
+    inlines as a constant (sibling subqueries over the same table are merged
+    into one); a second row in ``one_row`` is an error, not a silent
+    multiplication of ``df``.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,7 +61,7 @@ def join_null_safe(
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
     if not keys:
-        return left.crossJoin(renamed)
+        return with_scalars(left, renamed)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])

@@ -18,6 +18,7 @@ from churnlab.operators.ordering import (
     exact_quantiles,
     join_null_safe,
     value_ranks,
+    with_scalars,
 )
 from churnlab.spec import DEFAULT, PanelSpec
 
@@ -73,7 +74,7 @@ def training_statistics(
         parts.append(best.select((-F.col("b.__neg")).cast(train.schema[c].dataType).alias(c)))
     row = parts[0]
     for p in parts[1:]:
-        row = row.crossJoin(p)
+        row = with_scalars(row, p)
     return row
 
 
@@ -81,7 +82,7 @@ def impute_statistic(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Fill NULLs of the columns in the one-row ``stats`` with its values."""
     cols = stats.columns
     renamed = stats.select(*[F.col(c).alias(f"__fill_{c}") for c in cols])
-    j = df.crossJoin(F.broadcast(renamed))
+    j = with_scalars(df, renamed)
     return j.select(
         *[
             F.coalesce(F.col(c), F.col(f"__fill_{c}").cast(df.schema[c].dataType)).alias(c) if c in cols else F.col(c)

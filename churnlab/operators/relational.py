@@ -13,6 +13,7 @@ from churnlab.operators.ordering import (
     exact_quantiles,
     join_null_safe,
     prefix_sums,
+    with_scalars,
 )
 from churnlab.spec import BAJA1, BAJA2, CONTINUA, DEFAULT, PanelSpec
 
@@ -124,7 +125,7 @@ def class_histogram(df: DataFrame, col: str, bins: int = 10, spec: PanelSpec = D
     (maximum in the last bin) and the range and quartiles of the label."""
     vals = df.where(F.col(col).isNotNull()).select(spec.label, F.col(col).cast("double").alias("__v"))
     rng = vals.agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
-    binned = vals.crossJoin(F.broadcast(rng)).withColumn(
+    binned = with_scalars(vals, rng).withColumn(
         "bin",
         F.when(F.col("__hi") == F.col("__lo"), F.lit(1)).otherwise(
             F.least(

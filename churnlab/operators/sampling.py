@@ -21,6 +21,7 @@ from churnlab.operators.ordering import (
     join_null_safe,
     prefix_sums,
     with_group_sizes,
+    with_scalars,
 )
 from churnlab.spec import BAJA1, BAJA2, CONTINUA, DEFAULT, DEFAULT_SEED, PanelSpec
 
@@ -142,7 +143,8 @@ def undersample_entities(
         [F.col("__u").asc(), F.col(spec.entity).asc()],
         sums={"rows": F.col("n_rows")},
         rn="__rn",
-    ).crossJoin(F.broadcast(budget))
+    )
+    ranked = with_scalars(ranked, budget)
     chosen = ranked.where(F.col("cum_rows") - F.col("n_rows") / 2.0 <= F.col("__budget")).select(
         spec.entity, "positive_entity"
     )
@@ -211,9 +213,7 @@ def repeated_splits(
 ) -> DataFrame:
     """``n_splits`` independent stratified holdouts: one row per (split, row)
     with ``in_test``.  Split i draws with salt ``salt`` followed by i."""
-    spark = df.sparkSession
-    ids = spark.createDataFrame([(i,) for i in range(1, n_splits + 1)], "split int")
-    crossed = df.crossJoin(F.broadcast(ids))
+    crossed = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_splits))).alias("split"))
     salt_col = F.concat(F.lit(salt), F.col("split").cast("string"))
     folded = stratified_folds(crossed, strata, salt_col, test_share, spec, seed, by=["split"])
     return folded.withColumn("in_test", F.col("fold") == 1).drop("fold")

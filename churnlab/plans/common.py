@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.functions.scalar import exact_mean
 from churnlab.operators.evaluation import attach_labels, average_duplicate_scores
 from churnlab.operators.labels import churn_label, last_ordinal
-from churnlab.sources.panel import clean_panel, panel_keys, read_table
+from churnlab.sources.panel import clean_panel, panel_keys, read_table, require_values
 from churnlab.spec import DEFAULT, months_between
 
 LABELLED_MONTH = 202107
@@ -64,5 +65,7 @@ def labelled_scores(spark: SparkSession, data_dir: str, month: int = LABELLED_MO
 
 def recipe_means(spark: SparkSession, data_dir: str, month: int = FUTURE_MONTH) -> DataFrame:
     """Per recipe and customer, the mean score over replicates."""
-    s = scores(spark, data_dir, month)
-    return s.groupBy("recipe", DEFAULT.entity).agg(F.avg("prob").alias("prob"))
+    raw = read_table(spark, data_dir, "scores").where(F.col("foto_mes") == month)
+    raw = require_values(raw, [DEFAULT.entity, "prob"], "scores")
+    s = average_duplicate_scores(raw, SCORE_KEY)
+    return s.groupBy("recipe", DEFAULT.entity).agg(exact_mean("prob").alias("prob"))

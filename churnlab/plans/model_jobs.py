@@ -17,6 +17,7 @@ from churnlab.operators import evaluation as E
 from churnlab.operators import models as M
 from churnlab.operators.sampling import add_canaries, undersample
 from churnlab.plans import common as C
+from churnlab.operators.ordering import with_scalars
 from churnlab.session import checkpoint
 from churnlab.spec import BREAK_EVEN, DEFAULT, DEFAULT_SEED
 
@@ -87,7 +88,7 @@ def screened_features(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.forest(100, 8, "sqrt", seed=SEED, min_leaf=20).fit(data)
     imp = M.feature_importance(model, cols, spark)
     noise = imp.where(F.col("feature").startswith("canarito_")).agg(F.max("importance").alias("__best"))
-    real = imp.where(~F.col("feature").startswith("canarito_")).crossJoin(F.broadcast(noise))
+    real = with_scalars(imp.where(~F.col("feature").startswith("canarito_")), noise)
     kept = real.where(F.col("importance") > F.col("__best")).select("feature", "importance")
     from pyspark.sql import Window
 
@@ -118,17 +119,24 @@ def forest_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gain_of_mean(scored: DataFrame, member_cols: list[str]) -> DataFrame:
-    """Gain of the running mean score as members accumulate."""
-    aggs = []
-    run = None
-    for m, c in enumerate(member_cols, start=1):
-        run = F.col(c) if run is None else run + F.col(c)
-        chosen = run / m > BREAK_EVEN
-        aggs.append(F.coalesce(F.sum(F.when(chosen, F.col("gain"))), F.lit(0)).cast("long").alias(f"g{m}"))
-    wide = scored.agg(*aggs)
-    return wide.select(
-        F.explode(F.array(*[F.struct(F.lit(m).alias("members"), F.col(f"g{m}").alias("gain")) for m in range(1, len(member_cols) + 1)])).alias("r")
-    ).select("r.*")
+    """Gain of the running mean score as members accumulate.
+
+    Each row carries its member scores as one array; a higher-order
+    function turns it into running means, and the long form is summed by
+    member count, so the plan size does not grow with the square of the
+    number of members."""
+    arr = F.array(*[F.col(c) for c in member_cols])
+    running = F.transform(
+        F.sequence(F.lit(1), F.lit(len(member_cols))),
+        lambda m: F.struct(
+            m.alias("members"),
+            (F.aggregate(F.slice(arr, 1, m), F.lit(0.0), lambda acc, x: acc + x) / m > BREAK_EVEN).alias("chosen"),
+        ),
+    )
+    long = scored.select("gain", F.explode(running).alias("r")).select("gain", "r.members", "r.chosen")
+    return long.groupBy("members").agg(
+        F.coalesce(F.sum(F.when(F.col("chosen"), F.col("gain"))), F.lit(0)).cast("long").alias("gain")
+    )
 
 
 def random_subspace_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +151,8 @@ def random_subspace_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         return Pipeline(stages=[slicer, t]).fit(data)
 
     members = M.parallel(fit, range(len(subsets)))
-    scored = M.add_member_scores(members, future.withColumn("gain", row_gain(S.label)), "m")
+    base = future.select(KEY + ["features"] + [row_gain(S.label).alias("gain")])
+    scored = M.add_member_scores(members, checkpoint(base), "m", chunk=10)
     return _gain_of_mean(scored, [f"m{i}" for i in range(len(members))])
 
 

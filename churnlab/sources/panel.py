@@ -99,6 +99,18 @@ def validate_panel(
     )
 
 
+def require_values(df: DataFrame, cols: Sequence[str], what: str = "input") -> DataFrame:
+    """Pass ``df`` through unchanged, failing the job when any of ``cols`` is
+    NULL in some row.  The check is part of the same scan (no extra pass)."""
+    checked = {
+        c: F.when(
+            F.col(c).isNull(), F.raise_error(F.lit(f"{what}: NULL in required column {c}"))
+        ).otherwise(F.col(c)).alias(c)
+        for c in cols
+    }
+    return df.select(*[checked.get(c, F.col(c)) for c in df.columns])
+
+
 def numeric_columns(df: DataFrame, spec: PanelSpec = DEFAULT) -> list[str]:
     """Numeric value columns of a panel, excluding key and label."""
     skip = set(spec.key) | {spec.label}

@@ -21,27 +21,36 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
-def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
+def _sort_key(row: tuple) -> tuple:
     out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 6) if abs(x) < 1e6 else float(f"{x:.10g}")
+        if isinstance(x, bool):
+            x = int(x)
+        out.append((x is None, 0 if isinstance(x, (int, float)) else 1, x if x is not None else 0))
+    return tuple(out)
+
+
+def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
+    """Rows as tuples of plain Python values (NaN as None), sorted with
+    floats rounded so that float noise does not reorder rows."""
+    rows = [tuple(_norm(x) for x in rec) for rec in df[cols].itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
 
 
 def close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-9)
     return a == b
 
 

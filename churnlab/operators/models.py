@@ -63,10 +63,11 @@ def assemble(
 ) -> DataFrame:
     """Dense feature vector of ``cols`` (NULL -> :data:`MISSING`) plus the
     ``keep`` columns."""
+    tmp = [f"__fv{i}" for i in range(len(cols))]
     filled = df.select(
-        *keep, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in cols]
+        *keep, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(t) for c, t in zip(cols, tmp)]
     )
-    va = VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep")
+    va = VectorAssembler(inputCols=tmp, outputCol=out, handleInvalid="keep")
     return va.transform(filled).select(*keep, out)
 
 

@@ -16,6 +16,7 @@ from churnlab.plans import (
     model_jobs,
     panel_jobs,
     quality_jobs,
+    recipe_jobs,
     sampling_jobs,
     segment_jobs,
     scoring_jobs,
@@ -106,4 +107,7 @@ JOBS: dict[str, Job] = {
     "segment_outcomes": segment_jobs.outcomes_by_segment,
     "segment_medians": segment_jobs.medians_by_segment,
     "segment_vs_rest": segment_jobs.first_segment_vs_rest,
+    "seed_ensemble_scores": recipe_jobs.seed_block_scores,
+    "churn_recipe_lags_contact_list": recipe_jobs.lags_recipe_contact_list,
+    "churn_recipe_repaired_contact_list": recipe_jobs.repaired_recipe_contact_list,
 }

@@ -268,6 +268,29 @@ def add_shadow_features(
     return by_key.join(donors, "__i", "inner").drop("__i")
 
 
+def column_shuffled_copy(
+    df: DataFrame, cols: Sequence[str], spec: PanelSpec = DEFAULT, seed: int = DEFAULT_SEED, salt: str = "column"
+) -> DataFrame:
+    """A copy of ``df`` in which every column of ``cols`` is moved by its own
+    random permutation of the rows, which keeps each column's distribution
+    and breaks every relation between columns.  Keys are renumbered so the
+    copy never collides with real rows.  Each column is one distributed
+    row numbering and an evenly spread equi-join on the number.
+    """
+    base = prefix_sums(df.select(*spec.key), [], [F.col(spec.entity).asc(), F.col(spec.period).asc()], rn="__i")
+    out = base.select("__i", (-F.col("__i")).cast("long").alias(spec.entity), F.col(spec.period))
+    for c in cols:
+        u = keyed_uniform(f"{salt}:{c}", spec.entity, spec.period, seed=seed)
+        moved = prefix_sums(
+            df.select(*spec.key, c, u.alias("__u")),
+            [],
+            [F.col("__u").asc(), F.col(spec.entity).asc(), F.col(spec.period).asc()],
+            rn="__i",
+        ).select("__i", c)
+        out = out.join(moved, "__i", "inner")
+    return out.drop("__i")
+
+
 def sampling_report(before: DataFrame, after: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     """Rows, entities and achieved keep rate per label, before and after a
     sample (NULL label is a group)."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.plans import (
     feature_jobs,
+    forest_segment_jobs,
     model_jobs,
     panel_jobs,
     quality_jobs,
@@ -110,4 +111,9 @@ JOBS: dict[str, Job] = {
     "seed_ensemble_scores": recipe_jobs.seed_block_scores,
     "churn_recipe_lags_contact_list": recipe_jobs.lags_recipe_contact_list,
     "churn_recipe_repaired_contact_list": recipe_jobs.repaired_recipe_contact_list,
+    "leaf_proximity_pairs": forest_segment_jobs.churner_leaf_proximity,
+    "kmeans_segments": forest_segment_jobs.churner_kmeans_segments,
+    "unsupervised_forest_segments": forest_segment_jobs.unsupervised_segments,
+    "segment_drivers": forest_segment_jobs.segment_feature_drivers,
+    "churner_segmentation_report": forest_segment_jobs.churner_segmentation_report,
 }

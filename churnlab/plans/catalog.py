@@ -20,6 +20,7 @@ from churnlab.plans import (
     recipe_jobs,
     sampling_jobs,
     segment_jobs,
+    selection_jobs,
     scoring_jobs,
     trial_jobs,
 )
@@ -116,4 +117,12 @@ JOBS: dict[str, Job] = {
     "unsupervised_forest_segments": forest_segment_jobs.unsupervised_segments,
     "segment_drivers": forest_segment_jobs.segment_feature_drivers,
     "churner_segmentation_report": forest_segment_jobs.churner_segmentation_report,
+    "monte_carlo_cv": selection_jobs.monte_carlo_cv,
+    "kfold_cv": selection_jobs.kfold_cv,
+    "sequential_comparison": selection_jobs.sequential_comparison,
+    "tree_grid_search_resumable": selection_jobs.tree_grid_search,
+    "hyperparameter_search_resumable": selection_jobs.hyperparameter_search,
+    "refit_best": selection_jobs.refit_best,
+    "backtest_repeated_ensembles": selection_jobs.backtest_repeated_ensembles,
+    "recipe_backtest": selection_jobs.recipe_backtest,
 }

@@ -30,6 +30,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     "churn_label": panel_jobs.churn_labels,
     "churn_label_grid": panel_jobs.churn_labels_from_grid,
+    "panel_key_quality": panel_jobs.key_quality_by_month,
     "presence_grid": panel_jobs.customer_month_grid,
     "class_counts": panel_jobs.label_counts,
     "class_pivot": panel_jobs.label_pivot,

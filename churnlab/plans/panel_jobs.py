@@ -124,3 +124,28 @@ def distinct_customers_per_month(spark: SparkSession, data_dir: str) -> DataFram
         F.approx_count_distinct(S.entity, rsd=0.01).alias("n_customers"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def key_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the raw snapshots: rows, distinct customers, rows beyond
+    the first of each key, exact repeats of a whole row (a file appended
+    again) and extra differing versions of a key (corrected re-sends).
+
+    Two aggregations (by key, and over whole rows) combined map-side, then
+    joined on the month."""
+    raw = C.snapshots(spark, data_dir)
+    keys = raw.groupBy(S.period, S.entity).agg(F.count(F.lit(1)).alias("n"))
+    per_key = keys.groupBy(S.period).agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.sum(F.col("n") - 1).alias("duplicate_rows"),
+    )
+    whole = raw.dropDuplicates().groupBy(S.period).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return per_key.join(whole, S.period).select(
+        S.period,
+        "rows",
+        "distinct_keys",
+        "duplicate_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        (F.col("distinct_rows") - F.col("distinct_keys")).alias("extra_versions"),
+    )

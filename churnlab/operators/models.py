@@ -41,9 +41,10 @@ from churnlab.spec import BAJA1, BAJA2, DEFAULT, PanelSpec
 # can route missing values to their own side of a split.
 MISSING = -1.0e15
 POSITIVE = (BAJA1, BAJA2)
-# Rows per partition of a training sample; small samples train in a single
-# partition, which removes per-task overhead from every boosting round.
-ROWS_PER_PARTITION = 500_000
+# Feature values per partition of a training sample (rows x features,
+# about 400 MB of doubles); small samples train in a single partition,
+# which removes per-task overhead from every boosting round.
+VALUES_PER_PARTITION = 50_000_000
 
 
 def feature_columns(df: DataFrame, exclude: Iterable[str] = (), spec: PanelSpec = DEFAULT) -> list[str]:
@@ -78,10 +79,12 @@ def with_target(df: DataFrame, positives: Iterable[str] = POSITIVE, spec: PanelS
     )
 
 
-def training_frame(df: DataFrame) -> DataFrame:
-    """Cache a training sample in as many partitions as its size needs."""
+def training_frame(df: DataFrame, features: str = "features") -> DataFrame:
+    """Cache a training sample in as many partitions as its size needs:
+    rows times vector width, so a wide matrix gets more partitions."""
     n = df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    width = df.schema[features].metadata.get("ml_attr", {}).get("num_attrs") or 1
+    parts = max(1, math.ceil(n * width / VALUES_PER_PARTITION))
     return df.repartition(parts).cache() if parts > 1 else df.coalesce(1).cache()
 
 

@@ -20,6 +20,7 @@ from churnlab.operators.ordering import (
     value_ranks,
     with_scalars,
 )
+from churnlab.session import checkpoint
 from churnlab.spec import DEFAULT, PanelSpec
 
 
@@ -222,14 +223,24 @@ def psi_table(
     p = F.col(spec.period)
     src = panel if currents is None else panel.where(p.isin([base] + list(currents)))
     long = long_values(src, cols, spec)
-    edges = quantile_edges(long.where(p == base), buckets)
-    counts = bin_counts(long, edges, spec)
-    totals = long.groupBy(spec.period, "column").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("value").alias("nonnull")
+    # The base month alone feeds the exact quantiles; materialised once so
+    # their several passes do not recompute the panel.
+    edges = checkpoint(quantile_edges(checkpoint(long.where(p == base)), buckets))
+    # One pass over all months: counts per (period, column, bin, is NULL).
+    # The edges table has one row per column, so it is broadcast.
+    tallies = checkpoint(
+        long.join(F.broadcast(edges), "column", "left")
+        .select(spec.period, "column", _bin_of(F.col("value"), F.col("edges")).alias("bin"), F.col("value").isNull().alias("__null"))
+        .groupBy(spec.period, "column", "bin", "__null")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = tallies.where(F.col("bin").isNotNull()).groupBy(spec.period, "column", "bin").agg(F.sum("n").alias("n"))
+    totals = tallies.groupBy(spec.period, "column").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~F.col("__null"), F.col("n"))), F.lit(0)).alias("nonnull")
     )
     # Every (period, column, bin) cell, so empty bins are seen.
     grid = (
-        totals.join(broadcast_if_small(edges), "column", "left")
+        totals.join(F.broadcast(edges), "column", "left")
         .select(
             spec.period,
             "column",

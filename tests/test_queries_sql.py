@@ -1,4 +1,4 @@
-"""Each job that has a reference SQL file beside its code must return the
+"""Each job that has an expected-result SQL file beside its code must return the
 same rows as that SQL run by DuckDB over the same tables.
 
 Runs on the 0.01 scale tables and on the odd tables (NULLs, repeated rows,

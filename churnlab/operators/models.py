@@ -111,7 +111,7 @@ def parallel(fn: Callable, items: Sequence, threads: int | None = None) -> list:
     items = list(items)
     if not items:
         return []
-    threads = threads or min(8, len(items))
+    threads = threads or min(16, len(items))
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return list(pool.map(fn, items))
 

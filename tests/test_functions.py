@@ -94,3 +94,28 @@ def test_sets_and_exact_mean(spark):
     m1 = one.agg(exact_mean("p")).first()[0]
     m2 = rev.agg(exact_mean("p")).first()[0]
     assert m1 == m2 == pytest.approx(sum(vals) / 5)
+
+
+def test_weights_payoff_lookup_and_named_tables(spark):
+    from churnlab.operators.evaluation import custom_payoff, gain_table_long
+    from churnlab.operators.labels import row_weights
+    from churnlab.operators.relational import attach_lookup
+    from churnlab.sources.sinks import create_table_as, inline_table
+
+    df = spark.createDataFrame(
+        [(1, 202001, "BAJA+2", 0.9), (2, 202006, "CONTINUA", 0.01), (3, 202101, None, 0.5)],
+        "numero_de_cliente long, foto_mes int, clase_ternaria string, prob double",
+    )
+    w = row_weights("clase_ternaria", {"BAJA+2": 3.0}, "foto_mes", {202006: 0.0})
+    assert [r[0] for r in df.select(w).orderBy("numero_de_cliente").collect()] == [3.0, 0.0, 1.0]
+    pay = custom_payoff(F.col("prob"), F.col("clase_ternaria"), lambda s, lab: F.when(s > 0.025, F.when(lab == "BAJA+2", 780000).otherwise(-20000)).otherwise(0))
+    assert [r[0] for r in df.select(pay).orderBy("numero_de_cliente").collect()] == [780000, 0, -20000]
+    lookup = inline_table(spark, [(202001, 0.6), (202101, 1.0)], "foto_mes int, weight double")
+    got = {r.numero_de_cliente: r.weight for r in attach_lookup(df, lookup, ["foto_mes"]).collect()}
+    assert got == {1: 0.6, 2: None, 3: 1.0}
+    create_table_as(spark, "scored_rows", df)
+    named = create_table_as(spark, "top_rows", "SELECT numero_de_cliente FROM scored_rows WHERE prob > 0.1")
+    assert sorted(r[0] for r in named.collect()) == [1, 3]
+    wide = spark.createDataFrame([(1, 10, 20)], "meta_modelo int, g1000 int, g2000 int")
+    long = {(r.metric, r.value) for r in gain_table_long(wide, ["meta_modelo"], ["g1000", "g2000"]).collect()}
+    assert long == {("g1000", 10), ("g2000", 20)}

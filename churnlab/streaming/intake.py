@@ -1,0 +1,63 @@
+"""Intake of monthly snapshot files into the panel store.
+
+New months arrive as files dropped in an incoming folder.  The intake is a
+Structured Streaming query over that folder, run with
+``trigger(availableNow=True)``: each run processes exactly the files that
+arrived since the last one (the file source records processed files in the
+query's checkpoint) and stops.  Every micro-batch is written to the panel
+store partitioned by month with dynamic partition overwrite, so a month
+that is sent again (a rerun or a corrected extract) replaces the stored
+month instead of being appended a second time, and exact repeated rows
+within a file count once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from churnlab.session import _checkpoint_dir
+from churnlab.spec import DEFAULT, PanelSpec
+
+
+def intake_months(
+    spark: SparkSession,
+    incoming: str,
+    store: str,
+    schema: StructType | str,
+    fmt: str = "parquet",
+    checkpoint: str | None = None,
+    spec: PanelSpec = DEFAULT,
+    options: dict[str, str] | None = None,
+) -> int:
+    """Move the files that arrived in ``incoming`` into the month-partitioned
+    ``store``; returns the number of micro-batches written.
+
+    ``checkpoint`` defaults to a folder named after the store under the
+    shared checkpoint folder, so reruns continue where the last run ended.
+    ``options`` go to the reader (for CSV: ``header``, ``sep``...)."""
+    ckpt = checkpoint or f"{_checkpoint_dir(spark).rstrip('/')}/intake/{store.strip('/').replace('/', '_')}"
+    reader = spark.readStream.schema(schema).format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    stream = reader.load(incoming)
+    batches = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.dropDuplicates()
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(spec.period)
+            .parquet(store)
+        )
+        batches.append(batch_id)
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return len(batches)

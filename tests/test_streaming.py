@@ -1,0 +1,28 @@
+"""Monthly file intake: new files only, re-sent months replace themselves.
+
+All rows are made up for the test.
+"""
+
+from __future__ import annotations
+
+from churnlab.streaming import intake_months
+
+SCHEMA = "numero_de_cliente long, foto_mes int, ctrx_quarter int"
+
+
+def _drop(spark, folder, name, rows):
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def test_intake_appends_new_months_and_replaces_resent_ones(spark, tmp_path):
+    incoming, store, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    _drop(spark, incoming, "m1", [(1, 202101, 5), (2, 202101, 7), (2, 202101, 7)])
+    assert intake_months(spark, f"{incoming}/*", store, SCHEMA, checkpoint=ckpt) >= 1
+    first = spark.read.parquet(store)
+    assert first.count() == 2
+    assert intake_months(spark, f"{incoming}/*", store, SCHEMA, checkpoint=ckpt) == 0
+    _drop(spark, incoming, "m2", [(1, 202102, 6)])
+    _drop(spark, incoming, "m1-again", [(1, 202101, 9), (3, 202101, 1)])
+    intake_months(spark, f"{incoming}/*", store, SCHEMA, checkpoint=ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(store).select("numero_de_cliente", "foto_mes", "ctrx_quarter").collect())
+    assert got == [(1, 202101, 9), (1, 202102, 6), (3, 202101, 1)]

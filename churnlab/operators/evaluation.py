@@ -1,6 +1,6 @@
 """Profit evaluation of scored customers.
 
-A contact list is judged by the money it makes: every BAJA+2 contacted is a
+A contact list is measured by the money it makes: every BAJA+2 contacted is a
 hit, everything else costs a contact.  All curves rank rows within a group
 (for example recipe x replicate) by falling score with the entity id as
 tie-break, and are computed with :func:`churnlab.operators.ordering.prefix_sums`

@@ -1,4 +1,4 @@
-"""Jobs that judge and deliver model scores: gain curves, cutoffs, lists.
+"""Jobs that measure and deliver model scores: gain curves, cutoffs, lists.
 
 Scores of the labelled month 202107 are joined to their churn label; scores
 of 202109 are turned into contact lists.

@@ -174,7 +174,8 @@ def quantile_bin_counts(
 ) -> DataFrame:
     """Base and current counts of one column in the base period's quantile
     bins, with the bin bounds."""
-    long = long_values(panel.where(F.col(spec.period).isin(base, current)), [col], spec)
+    # Two months of one column, read and deduplicated once for all branches.
+    long = checkpoint(long_values(panel.where(F.col(spec.period).isin(base, current)), [col], spec))
     edges = quantile_edges(long.where(F.col(spec.period) == base), buckets)
     counts = bin_counts(long, edges, spec)
     bins = edges.select(

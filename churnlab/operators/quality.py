@@ -292,7 +292,12 @@ def drift_report(
     panel: DataFrame, cols: Sequence[str], base: int, current: int, buckets: int = 10, spec: PanelSpec = DEFAULT
 ) -> DataFrame:
     """NULL share, zero share and PSI of every column between two periods,
-    ranked by PSI (descending, NULLs last, then column name)."""
+    ranked by PSI (descending, NULLs last, then column name).
+
+    The two months are read, cleaned and materialised once; the NULL, zero
+    and PSI passes all read that copy."""
+    p = F.col(spec.period)
+    panel = checkpoint(panel.where(p.isin(base, current)).select(spec.period, *cols))
     nul = rate_drift(panel, cols, base, current, "null", spec).select(
         "column", F.col("pct_base").alias("null_base"), F.col("pct_cur").alias("null_cur"), F.col("delta").alias("d_null")
     )

@@ -63,3 +63,22 @@ def test_leaf_features_set_exactly_one_leaf_per_tree(spark, planted_dir):
     trees = sorted({c.split("_")[1] for c in leaf_cols})
     sums = out.select(*[sum(F.col(c) for c in leaf_cols if c.split("_")[1] == t).alias(t) for t in trees])
     assert sums.distinct().collect() == [tuple([1] * len(trees))]
+
+
+def test_tree_ranks_held_out_churners(spark, planted_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from churnlab.operators.evaluation import roc_auc
+    from churnlab.plans import common as C
+
+    scored = model_jobs.tree_scores(spark, planted_dir)
+    labels = C.labels(spark, planted_dir)
+    rows = scored.join(labels, ["numero_de_cliente", "foto_mes"]).withColumn(
+        "churn", F.when(F.col("clase_ternaria").isin("BAJA+1", "BAJA+2"), "yes").otherwise("no")
+    )
+    auc = roc_auc(rows.withColumn("g", F.lit(1)), ["g"], label="churn", positive="yes").first()
+    assert auc.n_pos > 0 and auc.auc > 0.8
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="y").evaluate(
+        rows.withColumn("y", (F.col("churn") == "yes").cast("double"))
+    )
+    assert auc.auc == pytest.approx(mllib, abs=1e-9)

@@ -101,7 +101,13 @@ def fit_or_load(estimator, data: DataFrame, path: str | None, model_cls):
         return model_cls.load(path)
     model = estimator.fit(data)
     if path:
-        model.write().overwrite().save(path)
+        try:
+            model.write().save(path)
+        except Exception:
+            # Another job saved the same configuration meanwhile; keep theirs.
+            if not model_exists(spark, path):
+                raise
+            return model_cls.load(path)
     return model
 
 
@@ -228,7 +234,7 @@ def tree_nodes(model, cols: Sequence[str], spark: SparkSession) -> DataFrame:
     ``threshold`` and ``value`` (the node's mean target).
     """
     path = work_dir(spark, "tree")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     if "nodeData" in data.columns:
         data = data.select("nodeData.*")

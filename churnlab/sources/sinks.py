@@ -21,11 +21,13 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     sep: str = ",",
     compression: str | None = None,
 ) -> str:
-    """Write a table with a header (CSV) or as Parquet; returns the path."""
+    """Write a table with a header (CSV) or as Parquet; returns the path.
+
+    By default an existing path is an error, never replaced."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -88,7 +90,7 @@ def append_scores(
 
 def write_id_list(df: DataFrame, path: str, entity: str = DEFAULT.entity) -> str:
     """Write bare ids, one per line and without a header, in one file."""
-    df.select(F.col(entity).cast("string")).coalesce(1).write.mode("overwrite").text(path)
+    df.select(F.col(entity).cast("string")).coalesce(1).write.mode("errorifexists").text(path)
     return path
 
 

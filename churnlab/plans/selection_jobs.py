@@ -30,7 +30,7 @@ from churnlab.operators import models as M
 from churnlab.operators import relational as R
 from churnlab.operators.evaluators import GainEvaluator
 from churnlab.operators.ordering import prefix_sums
-from churnlab.operators.sampling import repeated_splits, undersample
+from churnlab.operators.sampling import repeated_splits
 from churnlab.plans import common as C
 from churnlab.plans import recipe_jobs as RJ
 from churnlab.session import _checkpoint_dir, checkpoint, work_dir

@@ -9,7 +9,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlab.operators.sampling import column_shuffled_copy
 from churnlab.plans.forest_segment_jobs import proximity_pairs, segment_drivers, ward_merges

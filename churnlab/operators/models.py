@@ -124,9 +124,9 @@ def parallel(fn: Callable, items: Sequence, threads: int | None = None) -> list:
 
 def model_store(spark: SparkSession, name: str, data_id: str, **config) -> str:
     """Folder of the model store for a configuration and input."""
-    from churnlab.session import _checkpoint_dir
+    from churnlab.session import shared_dir
 
-    base = _checkpoint_dir(spark).rstrip("/")
+    base = shared_dir(spark)
     return f"{base}/models/{name}-{config_key(data=data_id, **config)}"
 
 

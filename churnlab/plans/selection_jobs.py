@@ -33,7 +33,7 @@ from churnlab.operators.ordering import prefix_sums
 from churnlab.operators.sampling import repeated_splits
 from churnlab.plans import common as C
 from churnlab.plans import recipe_jobs as RJ
-from churnlab.session import _checkpoint_dir, checkpoint, work_dir
+from churnlab.session import checkpoint, shared_dir, work_dir
 from churnlab.sources.panel import read_table
 from churnlab.sources.sinks import append_trials, read_trial_log, write_id_list
 from churnlab.spec import BREAK_EVEN, DEFAULT, DEFAULT_SEED
@@ -75,7 +75,7 @@ def holdout_gain(frame: DataFrame, splits: DataFrame, split: int, estimator) ->
 
 
 def _trial_log_path(spark: SparkSession, name: str, data_dir: str, **config) -> str:
-    base = _checkpoint_dir(spark).rstrip("/")
+    base = shared_dir(spark)
     return f"{base}/trial-logs/{name}-{M.config_key(data=data_dir, **config)}"
 
 

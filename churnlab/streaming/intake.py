@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnlab.session import _checkpoint_dir
+from churnlab.session import shared_dir
 from churnlab.spec import DEFAULT, PanelSpec
 
 
@@ -36,7 +36,7 @@ def intake_months(
     ``checkpoint`` defaults to a folder named after the store under the
     shared checkpoint folder, so reruns continue where the last run ended.
     ``options`` go to the reader (for CSV: ``header``, ``sep``...)."""
-    ckpt = checkpoint or f"{_checkpoint_dir(spark).rstrip('/')}/intake/{store.strip('/').replace('/', '_')}"
+    ckpt = checkpoint or f"{shared_dir(spark)}/intake/{store.strip('/').replace('/', '_')}"
     reader = spark.readStream.schema(schema).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

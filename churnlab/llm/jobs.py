@@ -6,13 +6,18 @@ returns one row per document or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.digest_index import DigestIndex
+from churnlab.llm.embedding_links import cosine_links
+from churnlab.llm.packing import pack, token_pieces
 from churnlab.llm.pseudonyms import pseudonymize
 from churnlab.llm.simhash import simhash_groups
 from churnlab.llm.stratified_shards import interleaved_shards
+from churnlab.llm.token_store import read_documents, write_tokens
 from churnlab.session import work_dir
 from churnlab.sources.panel import read_table
 
@@ -59,3 +64,29 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links with cosine 0.9 or more, and link group, of every embedding."""
+    linked = cosine_links(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 4096 tokens."""
+    pieces = token_pieces(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as searchable token files and read every document back."""
+    path = write_tokens(
+        documents(spark, data_dir), work_dir(spark, "token-store"), tokenizer_file("word_bpe_49k.json"), end_id=1
+    )
+    read = read_documents(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -8,21 +8,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.digest_index import DigestIndex
+from churnlab.llm.byte_bpe import decode_texts, encode_texts
 from churnlab.llm.embedding_links import cosine_links
 from churnlab.llm.packing import pack, token_pieces
 from churnlab.llm.pseudonyms import pseudonymize
+from churnlab.llm.quality import add_quality, train_quality_model
 from churnlab.llm.simhash import simhash_groups
 from churnlab.llm.stratified_shards import interleaved_shards
+from churnlab.llm.token_counts import add_token_counts
 from churnlab.llm.token_store import read_documents, write_tokens
 from churnlab.session import work_dir
 from churnlab.sources.panel import read_table
 
 PSEUDONYM_KEY = "corpus-2021"
 SHARDS = 16
+TOKEN_LIMIT = 1024
+KEEP_SCORE = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,43 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     read = read_documents(spark, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and digest both."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_texts(documents(spark, data_dir).select("doc_id", "text"), vocabulary)
+    return decode_texts(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the limit."""
+    counted = add_token_counts(documents(spark, data_dir).select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fifth of all ids, whose labels are never used for training."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model of the labelled ones."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return add_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )

@@ -3,9 +3,10 @@
 Every word has a fixed sparse random vector.  A word's vector is that plus
 the sum of the random vectors of the words around it in the training texts,
 so words used alike get vectors alike without any matrix factorisation.  A
-document is pooled to the mean and the spread of its words' vectors.  A
-two-layer network turns them into a score, and a temperature fitted on texts
-that the network has not seen makes the score a probability.
+document is pooled to the mean and the spread of its words' vectors, and the
+shares of words whose vector comes again a few words later.  A two-layer
+network turns them into a score, and a temperature fitted on texts that the
+network has not seen makes the score a probability.
 
 Training uses a bounded sample of labelled texts.  Scoring reads every text
 whole and needs only the model.
@@ -31,6 +32,8 @@ VECTORS, DIMENSIONS, NONZERO = 1 << 14, 64, 6
 # Neighbours on either side that shape a word's vector.
 WINDOW = 2
 HIDDEN = 32
+# Distances at which repeated words are looked for.
+REPEATS = range(1, 9)
 # Most labelled texts that training reads.
 TRAINING_ROWS = 8000
 # Most words of a text that are pooled in one step.
@@ -69,7 +72,8 @@ def random_vectors(seed: int = 3) -> np.ndarray:
 
 
 def pool(text: str | None, table: np.ndarray) -> np.ndarray:
-    """Mean and standard deviation of the word vectors; zeros without words."""
+    """Mean and standard deviation of the word vectors, and shares of repeated
+    words; zeros without words."""
     rows = word_rows(text)
     sums, squares = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
     for at in range(0, len(rows), STRETCH):
@@ -78,7 +82,8 @@ def pool(text: str | None, table: np.ndarray) -> np.ndarray:
         squares += np.einsum("ij,ij->j", vectors, vectors)
     mean = sums / max(1, len(rows))
     spread = np.sqrt(np.maximum(squares / max(1, len(rows)) - mean**2, 0))
-    return np.concatenate([mean, spread])
+    repeated = [np.count_nonzero(rows[gap:] == rows[:-gap]) / max(1, len(rows) - gap) for gap in REPEATS]
+    return np.concatenate([mean, spread, repeated])
 
 
 def word_vectors(texts: DataFrame, tasks: int = 8) -> np.ndarray:
@@ -93,10 +98,14 @@ def word_vectors(texts: DataFrame, tasks: int = 8) -> np.ndarray:
             for text in batch.column(0):
                 rows = word_rows(text.as_py())
                 for at in range(0, len(rows), STRETCH):
-                    part = rows[at : at + STRETCH + WINDOW]
+                    part = rows[at : at + STRETCH]
+                    around = np.zeros((len(part), DIMENSIONS), np.float32)
                     for gap in range(1, WINDOW + 1):
-                        np.add.at(context, part[:-gap], base[part[gap:]])
-                        np.add.at(context, part[gap:], base[part[:-gap]])
+                        around[:-gap] += base[part[gap:]]
+                        around[gap:] += base[part[:-gap]]
+                    order = np.argsort(part, kind="stable")
+                    used, first = np.unique(part[order], return_index=True)
+                    context[used] += np.add.reduceat(around[order], first)
         yield pa.RecordBatch.from_pydict({"context": pa.array([context.tobytes()], pa.binary())})
 
     context = np.zeros_like(base)
@@ -218,7 +227,7 @@ def add_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pooled = np.array([pool(text.as_py(), model.table) for text in batch.column(own.index(text_col))])
-            scores = model.probabilities(pooled.reshape(-1, 2 * DIMENSIONS))
+            scores = model.probabilities(pooled.reshape(-1, len(model.center)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=names)
 
     return docs.select(*own).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.wavelet import WaveletMatrix
 from churnlab.llm.word_ids import word_tokenizer
-from churnlab.session import default_parallelism
+from churnlab.session import default_parallelism, materialize
 
 # A shard is closed once it has this many tokens; its last document is whole.
 SHARD_TOKENS = 1 << 20
@@ -97,9 +97,11 @@ def shard_starts(shards: DataFrame) -> DataFrame:
     sections = shards.groupBy("section").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     sections = sections.select("section", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("outside"))
-    return own.join(F.broadcast(sections), "section").select(
+    starts = own.join(F.broadcast(sections), "section").select(
         "section", "shard", (F.col("inside") + F.col("outside")).alias("shard_start")
     )
+    # Stored, so that Spark knows its size and can spare the tokens a shuffle.
+    return materialize(starts, "shard-starts")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -31,7 +31,7 @@ class WaveletMatrix:
         planes = np.zeros((levels, width), np.uint8)
         current = values.astype(np.uint16 if levels <= 16 else np.uint32)
         for level in range(levels):
-            bit = (current >> (levels - 1 - level) & 1).astype(bool)
+            bit = (current & current.dtype.type(1 << (levels - 1 - level))) != 0
             packed = np.packbits(bit)
             planes[level, : len(packed)] = packed
             current = np.concatenate([current.compress(~bit), current.compress(bit)])

@@ -8,10 +8,12 @@ Words repeat, so each is tokenized once and kept.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 # Words kept at most, about 250 MB; when they are full, collecting starts anew.
 KNOWN_WORDS = 1_000_000
+# Marks that can follow a word without being part of it; an apostrophe can be.
+MARKS = "!#$%&)*,.:;?|"
 
 
 def byte_letters() -> list[str]:
@@ -23,48 +25,46 @@ def byte_letters() -> list[str]:
     return [chr(b if b in keep else next(rest)) for b in range(256)]
 
 
-class WordTokenizer:
-    """Encodes texts with the ``tokenizers`` file at ``path``."""
+class KnownWords(dict):
+    """Ids of every word met so far, as bytes; a new one is tokenized."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
         self.letters = dict(enumerate(byte_letters()))
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Words of Latin letters, perhaps before a comma or full stop, go
-        straight to the model as bytes: normalising and splitting would only
-        lower-case them.  All others take the whole way."""
-        known, tokenize = self.known, self.tokenizer.model.tokenize
-        marks = {mark: self._ids(mark) for mark in ",."}
-        for word in words:
-            letters = word[:-1] if word[-1] in marks else word
-            # Below U+0130 a letter has one spelling and one lower case.
-            if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0130":
-                known[word] = self._ids(word)
-                continue
-            low = letters.lower()
-            ids = known.get(low)
-            if ids is None:
-                spelled = low if low.isascii() else low.encode("utf-8").decode("latin-1").translate(self.letters)
-                ids = known[low] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
-            if low is not word:
-                known[word] = ids + marks[word[-1]] if letters is not word else ids
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        letters = word.rstrip(MARKS)
+        # Below U+0130 a letter has one spelling and one lower case.
+        if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0130":
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif (low := letters.lower()) == word:
+            # Normalising and splitting would leave it as it is, so its bytes
+            # go straight to the model.
+            spelled = low if low.isascii() else low.encode("utf-8").decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        else:
+            # A run of marks after a word has ids of its own.
+            ids = self[low] + self[word[len(letters) :]]
+        self[word] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Encodes texts with the ``tokenizers`` file at ``path``."""
+
+    def __init__(self, path: str) -> None:
+        self.known = KnownWords(path)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a NULL
         text has none."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {"": b""}
-        self._learn(words - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, row)) for row in split]
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 _LOADED: dict[str, WordTokenizer] = {}

@@ -30,7 +30,7 @@ from churnlab.session import default_parallelism, materialize
 
 BLOCK = 8
 # Most vectors of a tile, and most that it is compared with in one task.
-TILE, GUESTS = 8192, 65_536
+TILE, GUESTS = 4096, 65_536
 # Widens the reach of blocks beyond rounding errors; links are checked exactly.
 SLACK = 1e-6
 
@@ -86,25 +86,49 @@ def _unit_vectors(vectors: DataFrame, width: int, reach: float) -> DataFrame:
     return vectors.mapInArrow(run, "id bigint, strips array<int>, unit binary")
 
 
-def _compare(home: np.ndarray, guests: np.ndarray, block: int, limit: float, threshold: float):
-    """Yield index pairs (home, guest) of links that this block owns.
+def _near_pairs(x: np.ndarray, y: np.ndarray, limit: float, side: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows of ``x`` and ``y`` within squared distance ``limit``.
+
+    Works in squares that stay in the processor's cache."""
+
+    def padded(points: np.ndarray, far: float) -> tuple[np.ndarray, np.ndarray]:
+        # Rows added to fill the last square are far away from everything.
+        norms = (points * points).sum(axis=1)
+        extra = -len(points) % side
+        return np.pad(points, ((0, extra), (0, 0))), np.pad(norms, (0, extra), constant_values=far)
+
+    (x, x_norms), (y, y_norms) = padded(x, 1e6), padded(y, 1e6)
+    # The product of these two matrices is the squared distance.
+    x = np.column_stack([-2 * x, x_norms, np.ones_like(x_norms)]).astype(np.float32)
+    y = np.column_stack([y, np.ones_like(y_norms), y_norms]).astype(np.float32)
+    apart, near = np.empty((side, side), np.float32), np.empty((side, side), bool)
+    for right in range(0, len(y), side):
+        columns = np.ascontiguousarray(y[right : right + side].T)
+        for left in range(0, len(x), side):
+            np.matmul(x[left : left + side], columns, out=apart)
+            np.less_equal(apart, np.float32(limit), out=near)
+            # Few pairs are near, so eight at a time are looked at first.
+            eights = np.flatnonzero(near.view(np.uint64))
+            if len(eights):
+                some, which = np.nonzero(near.reshape(-1, 8)[eights])
+                i, j = np.divmod(eights[some] * 8 + which, side)
+                yield left + i, right + j
+
+
+def _links(
+    home: np.ndarray, guests: np.ndarray, block: int, limit: float, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (home, guest) of the links that this block owns.
 
     Both arrays hold unit vectors and, after them, their rotated form."""
     width = home.shape[1] // 2
     blocks = width // BLOCK
     share = limit * BLOCK / width * (1 + SLACK) + SLACK
     at = slice(width + block * BLOCK, width + (block + 1) * BLOCK)
-    x, y = home[:, at].astype(np.float32), guests[:, at].astype(np.float32)
-    x2, y2 = (x * x).sum(axis=1), (y * y).sum(axis=1)
-    rows = max(1, (1 << 20) // max(1, len(guests)))
-    for start in range(0, len(home), rows):
-        near = x2[start : start + rows, None] + y2 - 2 * (x[start : start + rows] @ y.T) <= share + 1e-5
-        i, j = np.nonzero(near)
-        i += start
-        for part in range(0, len(i), 1 << 16):
-            a, b = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
-            linked = (home[a, :width] * guests[b, :width]).sum(axis=1) >= threshold
-            a, b = a[linked], b[linked]
+    for a, b in _near_pairs(home[:, at], guests[:, at], share + 1e-5):
+        linked = np.einsum("ij,ij->i", home[a, :width], guests[b, :width]) >= threshold
+        a, b = a[linked], b[linked]
+        if len(a):
             apart = (home[a, width:] - guests[b, width:]) ** 2
             within = apart.reshape(-1, blocks, BLOCK).sum(axis=2) <= share
             owned = within.argmax(axis=1) == block
@@ -141,16 +165,21 @@ def cosine_links(
     plan = [(b, s, -(-n // TILE), -(-(n + size.get((b, s + 1), 0)) // GUESTS)) for (b, s), n in size.items()]
     plan = F.broadcast(spark.createDataFrame(plan, "block int, home int, tiles bigint, parts bigint"))
     spread = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
-    # Each pair meets once: in the lower of its two strips.
+    # Each pair meets once: in the lower of its two strips, or in the lower of
+    # its two tiles within a strip.
     home = strips.withColumn("home", F.col("strip")).join(plan, ["block", "home"]).select(
         "block", "home", "id", "unit", F.lit(0).alias("role"), (spread % F.col("tiles")).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
     )
     visits = strips.withColumn("home", F.explode(F.array(F.col("strip"), F.col("strip") - 1)))
+    own_tile, same_strip = spread % F.col("tiles"), F.col("home") == F.col("strip")
     guest = visits.join(plan, ["block", "home"]).select(
-        "block", "home", "id", "unit", F.when(F.col("home") == F.col("strip"), 1).otherwise(2).alias("role"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.pmod(F.shiftright(spread, 20), F.col("parts")).alias("part"),
+        "block", "home", "id", "unit", "parts", same_strip.alias("same"),
+        own_tile.alias("own"),
+        F.explode(F.sequence(F.lit(0), F.when(same_strip, own_tile).otherwise(F.col("tiles") - 1))).alias("tile"),
+    ).select(
+        "block", "home", "id", "unit", F.when(F.col("same") & (F.col("own") == F.col("tile")), 1).otherwise(2).alias("role"),
+        "tile", F.pmod(F.shiftright(spread, 20), F.col("parts")).alias("part"),
     )
     group = F.xxhash64("block", "home", "tile", "part").alias("group")
     met = home.unionByName(guest).select(group, "role", "block", "id", "unit")
@@ -164,9 +193,9 @@ def cosine_links(
             both = np.hstack([units, rotate(units)])
             counts = np.zeros(len(ids), np.int64)
             found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for a, b in _compare(both[:own], both[own:], table["block"][0].as_py(), limit, threshold):
+            for a, b in _links(both[:own], both[own:], table["block"][0].as_py(), limit, threshold):
                 b = b + own
-                # Within the same strip both orders of a pair meet; one counts.
+                # Within a tile both orders of a pair meet; one counts.
                 once = (role[b] == 2) | (ids[a] < ids[b])
                 a, b = a[once], b[once]
                 np.add.at(counts, a, 1)

@@ -38,8 +38,8 @@ REPEATS = range(1, 9)
 TRAINING_ROWS = 8000
 # Most words of a text that are pooled in one step.
 STRETCH = 1 << 15
-# Words kept at most by a worker, about 120 MB.
-KNOWN_WORDS = 1_000_000
+# Words kept at most by a worker, about 25 MB.
+KNOWN_WORDS = 200_000
 
 _words = re.compile(r"\w+|[^\w\s]+").findall
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from array import array
 from collections.abc import Sequence
 
-# Words kept at most, about 250 MB; when they are full, collecting starts anew.
-KNOWN_WORDS = 1_000_000
+# Words kept at most, about 120 MB; when they are full, collecting starts anew.
+KNOWN_WORDS = 500_000
 # Marks that can follow a word without being part of it; an apostrophe can be.
 MARKS = "!#$%&)*,.:;?|"
 

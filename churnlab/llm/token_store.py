@@ -148,8 +148,9 @@ def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
             for row in range(batch.num_rows):
                 section, shard, size, planes, ones = [c[row].as_py() for c in batch.columns]
                 n = WaveletMatrix.from_bytes(size, LEVELS, planes, ones).count(token)
-                yield pa.RecordBatch.from_pydict({"section": [section], "shard": [shard], "n": [n]})
+                yield pa.RecordBatch.from_pylist([{"section": section, "shard": shard, "n": n}], counts)
 
+    counts = pa.schema([("section", pa.int32()), ("shard", pa.int32()), ("n", pa.int64())])
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     return shards.select("section", "shard", "n_tokens", "planes", "ones").mapInArrow(
         run, "section int, shard int, n bigint"

@@ -88,7 +88,8 @@ def plateau_gain(curve: DataFrame, by: Sequence[str], width: int = 2001) -> Data
         curve.select(*by, "rank", "gain_acum"),
         by,
         [F.col("rank").asc()],
-        sums={"g": F.col("gain_acum")},
+        # Sums of cumulative gains outgrow a bigint on months of many million rows.
+        sums={"g": F.col("gain_acum").cast("decimal(38,0)")},
         rn="__rn",
     ).select(*by, "rank", F.col("cum_g").alias("S"))
     sizes = curve.groupBy(*by).agg(F.max("rank").alias("__n"))
@@ -109,7 +110,7 @@ def plateau_gain(curve: DataFrame, by: Sequence[str], width: int = 2001) -> Data
     out = join_null_safe(groups, best, by, "left")
     return out.select(
         *by,
-        (F.col("b.frame_sum") / F.lit(float(width))).alias("plateau_gain"),
+        (F.col("b.frame_sum").cast("double") / F.lit(float(width))).alias("plateau_gain"),
         (-F.col("b.neg")).cast("long").alias("plateau_rank"),
     )
 

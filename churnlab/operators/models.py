@@ -17,6 +17,7 @@ import hashlib
 import json
 import math
 import random
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.session import work_dir
-from churnlab.sources.sinks import model_exists
+from churnlab.sources.sinks import data_fingerprint, saved_model
 from churnlab.spec import BAJA1, BAJA2, DEFAULT, PanelSpec
 
 # NULL feature values are replaced by a value below any real one, so trees
@@ -81,11 +82,17 @@ def with_target(df: DataFrame, positives: Iterable[str] = POSITIVE, spec: PanelS
 
 def training_frame(df: DataFrame, features: str = "features") -> DataFrame:
     """Cache a training sample in as many partitions as its size needs:
-    rows times vector width, so a wide matrix gets more partitions."""
-    n = df.count()
+    rows times vector width, so a wide matrix gets more partitions.
+
+    The sample is computed once.  Partition and order of a row follow from a
+    hash of the row, so a fit does not depend on how the input was dealt."""
+    from churnlab.session import checkpoint
+
     width = df.schema[features].metadata.get("ml_attr", {}).get("num_attrs") or 1
-    parts = max(1, math.ceil(n * width / VALUES_PER_PARTITION))
-    return df.repartition(parts).cache() if parts > 1 else df.coalesce(1).cache()
+    stored = checkpoint(df)
+    parts = max(1, math.ceil(stored.count() * width / VALUES_PER_PARTITION))
+    row = F.xxhash64(*stored.columns)
+    return stored.repartition(parts, row).sortWithinPartitions(row).cache()
 
 
 def config_key(**params) -> str:
@@ -97,17 +104,12 @@ def config_key(**params) -> str:
 def fit_or_load(estimator, data: DataFrame, path: str | None, model_cls):
     """Fit ``estimator`` or load the model already saved at ``path``."""
     spark = data.sparkSession
-    if path and model_exists(spark, path):
-        return model_cls.load(path)
+    if path and (saved := saved_model(spark, path)):
+        return model_cls.load(saved)
     model = estimator.fit(data)
     if path:
-        try:
-            model.write().save(path)
-        except Exception:
-            # Another job saved the same configuration meanwhile; keep theirs.
-            if not model_exists(spark, path):
-                raise
-            return model_cls.load(path)
+        # A folder per attempt: a job killed while saving blocks nobody.
+        model.write().save(f"{path}/{uuid.uuid4().hex}")
     return model
 
 
@@ -123,11 +125,12 @@ def parallel(fn: Callable, items: Sequence, threads: int | None = None) -> list:
 
 
 def model_store(spark: SparkSession, name: str, data_id: str, **config) -> str:
-    """Folder of the model store for a configuration and input."""
+    """Folder of the model store for a configuration and the table folder
+    ``data_id`` as it is now; changed tables get models of their own."""
     from churnlab.session import shared_dir
 
     base = shared_dir(spark)
-    return f"{base}/models/{name}-{config_key(data=data_id, **config)}"
+    return f"{base}/models/{name}-{config_key(data=data_fingerprint(spark, data_id), **config)}"
 
 
 # ------------------------------------------------------------------ learners

@@ -347,7 +347,11 @@ def signed_rank(panel: DataFrame, col: str, spec: PanelSpec = DEFAULT, name: str
     period's positives, negatives the negated rank of their magnitude among
     the negatives; a side with one value gives 0; NULL stays NULL."""
     name = name or f"{col}_srank"
-    staged = panel.withColumn("__sg", F.signum(F.col(col)).cast("int")).withColumn("__a", F.abs(F.col(col)).cast("double"))
+    # Zeros and NULLs can fill a whole month.  They have no rank to look up, so
+    # they take a key of their own each and do not meet in one task.
+    sign = F.signum(F.col(col)).cast("int")
+    key = F.when(sign != 0, F.abs(F.col(col))).otherwise(-F.abs(F.xxhash64(*spec.key)))
+    staged = panel.withColumn("__sg", sign).withColumn("__a", key.cast("double"))
     nz = staged.where(F.col("__sg") != 0)
     ranks = value_ranks(nz, [spec.period, "__sg"], "__a").select(
         spec.period,

@@ -37,18 +37,32 @@ def panel(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = No
     return clean_panel(snapshots(spark, data_dir), columns=columns)
 
 
+def _label_months(raw: DataFrame, month: int | None) -> DataFrame:
+    """The rows that decide the labels of ``month``: that month and the next
+    two, which the scan reads alone."""
+    if month is None:
+        return raw
+    year, number = divmod(month + 2, 100)
+    last = month + 2 if number <= 12 else (year + 1) * 100 + number - 12
+    return raw.where(F.col(DEFAULT.period).between(month, last))
+
+
 def labelled_panel(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, month: int | None = None
 ) -> DataFrame:
-    """Clean panel with the churn label; dedup and label share one shuffle."""
+    """Clean panel with the churn label; dedup and label share one shuffle.
+    With ``month`` only the rows of that month."""
     raw = snapshots(spark, data_dir)
-    return churn_label(clean_panel(raw, columns=columns), last=last_ordinal(raw))
+    labelled = churn_label(clean_panel(_label_months(raw, month), columns=columns), last=last_ordinal(raw))
+    return labelled if month is None else labelled.where(F.col(DEFAULT.period) == month)
 
 
-def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn label per key, from the two key columns only."""
+def labels(spark: SparkSession, data_dir: str, month: int | None = None) -> DataFrame:
+    """Churn label per key, from the two key columns only.  With ``month``
+    only the keys of that month."""
     raw = snapshots(spark, data_dir)
-    return churn_label(panel_keys(raw), last=last_ordinal(raw))
+    labelled = churn_label(panel_keys(_label_months(raw, month)), last=last_ordinal(raw))
+    return labelled if month is None else labelled.where(F.col(DEFAULT.period) == month)
 
 
 def scores(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
@@ -59,8 +73,7 @@ def scores(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
 
 def labelled_scores(spark: SparkSession, data_dir: str, month: int = LABELLED_MONTH) -> DataFrame:
     """Scores of a labelled month joined to their panel label, with ``gain``."""
-    lab = labels(spark, data_dir).where(F.col(DEFAULT.period) == month)
-    return attach_labels(scores(spark, data_dir, month), lab)
+    return attach_labels(scores(spark, data_dir, month), labels(spark, data_dir, month))
 
 
 def recipe_means(spark: SparkSession, data_dir: str, month: int = FUTURE_MONTH) -> DataFrame:

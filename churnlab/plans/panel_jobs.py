@@ -95,22 +95,21 @@ RULE_MONTH = 202103
 
 def low_activity_rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate of customers with fewer than 20 quarterly transactions."""
-    p = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"])
-    m = p.where((F.col(S.period) == RULE_MONTH) & F.col(S.label).isNotNull())
+    p = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"], month=RULE_MONTH)
+    m = p.where(F.col(S.label).isNotNull())
     return R.rule_lift(m, F.col("ctrx_quarter") < 20)
 
 
 def activity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain of the rule ctrx_quarter < t for every threshold."""
-    p = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"])
-    m = p.where((F.col(S.period) == RULE_MONTH) & F.col(S.label).isNotNull())
+    p = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"], month=RULE_MONTH)
+    m = p.where(F.col(S.label).isNotNull())
     return R.rule_threshold_sweep(m, "ctrx_quarter")
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins and quartiles of ctrx_quarter per label in 202103."""
-    p = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"])
-    m = p.where(F.col(S.period) == RULE_MONTH)
+    m = C.labelled_panel(spark, data_dir, columns=["ctrx_quarter"], month=RULE_MONTH)
     return R.class_histogram(m, "ctrx_quarter").select(
         S.label, "bin", "n", "min", "q1", "median", "q3", "max"
     )

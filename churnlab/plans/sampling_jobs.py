@@ -52,7 +52,7 @@ def entity_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churners_with_fixed_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """202105 churners plus 2000 random staying customers."""
-    m = C.labels(spark, data_dir).where(F.col(S.period) == SPLIT_MONTH)
+    m = C.labels(spark, data_dir, SPLIT_MONTH)
     return X.fixed_negatives(m, 2000).select(*KEY, S.label)
 
 

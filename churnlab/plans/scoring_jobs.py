@@ -128,8 +128,7 @@ def contact_list_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _month_keys(spark: SparkSession, data_dir: str, month: int = C.LABELLED_MONTH) -> DataFrame:
     """Labelled panel keys of one month, the population that is split."""
-    lab = C.labels(spark, data_dir)
-    return lab.where((F.col(S.period) == month) & F.col(S.label).isNotNull())
+    return C.labels(spark, data_dir, month).where(F.col(S.label).isNotNull())
 
 
 def holdout_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ from churnlab.plans import common as C
 from churnlab.plans import recipe_jobs as RJ
 from churnlab.session import checkpoint, shared_dir, work_dir
 from churnlab.sources.panel import read_table
-from churnlab.sources.sinks import append_trials, read_trial_log, write_id_list
-from churnlab.spec import BREAK_EVEN, DEFAULT, DEFAULT_SEED
+from churnlab.sources.sinks import append_trials, data_fingerprint, read_trial_log, write_id_list
+from churnlab.spec import BAJA2, BREAK_EVEN, DEFAULT, DEFAULT_SEED
 
 S = DEFAULT
 KEY = [S.entity, S.period]
@@ -51,8 +51,9 @@ BACKTEST_CUTOFFS = tuple(range(50, 20001, 50))
 def month_frame(spark: SparkSession, data_dir: str, month: int = HOLDOUT_MONTH) -> tuple[DataFrame, list[str]]:
     """Labelled rows of one month assembled with ``target`` and ``gain``,
     materialised once for all the fits that read it."""
-    p = C.labelled_panel(spark, data_dir)
-    m = M.with_target(p.where(F.col(S.period) == month)).withColumn("gain", row_gain(S.label))
+    p = C.labelled_panel(spark, data_dir, month=month)
+    # Contacting above the break-even probability is right for BAJA+2 alone.
+    m = M.with_target(p, positives=(BAJA2,)).withColumn("gain", row_gain(S.label))
     cols = M.feature_columns(m, exclude=["gain"])
     return checkpoint(M.assemble(m, cols, keep=KEY + [S.label, "target", "gain"])), cols
 
@@ -76,7 +77,7 @@ def holdout_gain(frame: DataFrame, splits: DataFrame, split: int, estimator) ->
 
 def _trial_log_path(spark: SparkSession, name: str, data_dir: str, **config) -> str:
     base = shared_dir(spark)
-    return f"{base}/trial-logs/{name}-{M.config_key(data=data_dir, **config)}"
+    return f"{base}/trial-logs/{name}-{M.config_key(data=data_fingerprint(spark, data_dir), **config)}"
 
 
 # --------------------------------------------------------------------- jobs
@@ -241,25 +242,20 @@ def candidate(trial: int, best: dict | None, seed: int, n_random: int) -> dict:
             return c
 
 
-def plateau_width(n_rows: int, width: int = 2001) -> int:
-    """The plateau window, shrunk to an odd size near a tenth of the rows
-    for months smaller than it."""
-    w = min(width, max(1, n_rows // 10))
-    return w if w % 2 == 1 else w - 1
-
-
-def hyperparameter_search(spark: SparkSession, data_dir: str, budget: int = 8, n_random: int = 4, seeds: int = 2) -> DataFrame:
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, budget: int = 8, n_random: int = 4, seeds: int = 2, width: int = 2001
+) -> DataFrame:
     """Budgeted search over boosting parameters (log-scale step, integer
     depth and leaf size, real feature share, rounds; with a forbidden
     region).  Each trial fits a small seed ensemble on the training months
-    up to 202105 and scores 202107 by the plateau of its gain curve; the
+    up to 202105 and scores 202107 by the plateau of its gain curve over
+    ``width`` ranks (NULL when the month has fewer rows); the
     trial is logged as soon as it ends, and a restarted search continues
     from the log.  Returns the log, best first."""
     recipe = replace(RJ.LAGS, train_months=tuple(C.MODEL_TRAIN_MONTHS), score_month=C.LABELLED_MONTH, canaries=0)
     data, scoring, _ = RJ.prepared(spark, data_dir, recipe, label=True)
     scoring = checkpoint(scoring.withColumn("gain", row_gain(S.label)))
-    width = plateau_width(scoring.count())
-    log_path = _trial_log_path(spark, "boost-search", data_dir, budget=budget, n_random=n_random, seeds=seeds)
+    log_path = _trial_log_path(spark, "boost-search", data_dir, budget=budget, n_random=n_random, seeds=seeds, width=width)
     log = read_trial_log(spark, log_path, SEARCH_LOG_SCHEMA)
     logged = {r["trial"]: r.asDict() for r in log.collect()}
     for trial in range(1, budget + 1):
@@ -332,7 +328,7 @@ def backtest_repeated_ensembles(spark: SparkSession, data_dir: str, ensembles: i
     rep = E.representative_list(curve, best, ["recipe"])
     write_id_list(rep.where(F.col("predicted") == 1), work_dir(spark, "backtest-list"))
     data.unpersist()
-    return best.where(F.col("mean_gain").isNotNull())
+    return best
 
 
 # Recipe switches compared by the backtest.

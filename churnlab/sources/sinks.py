@@ -94,13 +94,6 @@ def write_id_list(df: DataFrame, path: str, entity: str = DEFAULT.entity) -> str
     return path
 
 
-def write_contact_flags(df: DataFrame, path: str, entity: str = DEFAULT.entity) -> str:
-    """One ``id,Predicted`` CSV with header per cutoff ``k``."""
-    return write_table(
-        df.select("k", entity, F.col("predicted").alias("Predicted")), path, fmt="csv", partition_by=["k"]
-    )
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -131,6 +124,22 @@ def pending(grid: DataFrame, log: DataFrame, params: Sequence[str], metric: str)
     return grid.join(done, list(params), "left_anti")
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a fitted model was already saved at ``path``."""
-    return _exists(spark, f"{path}/metadata")
+def saved_model(spark: SparkSession, path: str) -> str | None:
+    """A completely saved model under ``path``, if there is one.  MLlib writes
+    the data last."""
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = sorted(status.getPath().toString() for status in files.listStatus(folder))
+    return next((a for a in attempts if _exists(spark, f"{a}/data/_SUCCESS")), None)
+
+
+def data_fingerprint(spark: SparkSession, data_dir: str, table: str = "snapshots") -> str:
+    """Path, size, file count and time of change of a table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(path)
+    changed = files.getFileStatus(path).getModificationTime()
+    return f"{data_dir}|{summary.getLength()}|{summary.getFileCount()}|{changed}"

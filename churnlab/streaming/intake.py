@@ -4,19 +4,20 @@ New months arrive as files dropped in an incoming folder.  The intake is a
 Structured Streaming query over that folder, run with
 ``trigger(availableNow=True)``: each run processes exactly the files that
 arrived since the last one (the file source records processed files in the
-query's checkpoint) and stops.  Every micro-batch is written to the panel
-store partitioned by month with dynamic partition overwrite, so a month
-that is sent again (a rerun or a corrected extract) replaces the stored
-month instead of being appended a second time, and exact repeated rows
-within a file count once.
+query's checkpoint) and stops.  The store is partitioned by month.  Every
+micro-batch is merged with the stored rows of its months: a customer-month
+that is sent again replaces the stored one, all other rows of the month stay,
+and exact repeated rows within a file count once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlab.session import shared_dir
+from churnlab.session import materialize, shared_dir
 from churnlab.spec import DEFAULT, PanelSpec
 
 
@@ -44,9 +45,17 @@ def intake_months(
     batches = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates()
+        try:
+            stored = spark.read.schema(batch.schema).parquet(store)
+        except AnalysisException:
+            stored = spark.createDataFrame([], batch.schema)
+        months = new.select(spec.period).distinct()
+        rest = stored.join(F.broadcast(months), spec.period, "left_semi").join(new, spec.key, "left_anti")
+        # Written aside first: the months read here are replaced below.
+        merged = materialize(new.unionByName(rest), "intake")
         (
-            batch.dropDuplicates()
-            .write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.period)
             .parquet(store)

@@ -46,7 +46,7 @@ def test_recipe_scores_every_customer_once_and_resumes(spark, planted_dir):
     assert all(0.0 <= r.prob <= 1.0 for r in rows)
     for seed in (1, 2):
         path = M.model_store(spark, recipe.name, planted_dir, seed=seed, **recipe.model_config())
-        assert M.model_exists(spark, path)
+        assert M.saved_model(spark, path)
     again = {r.numero_de_cliente: r.prob for r in RJ.run_recipe(spark, planted_dir, recipe).collect()}
     assert again == pytest.approx({r.numero_de_cliente: r.prob for r in rows})
 

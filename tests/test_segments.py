@@ -70,6 +70,7 @@ def test_segment_drivers_find_the_segmenting_column(spark):
         seg = 1 + i % 4
         rows.append((seg, float(seg * 10 + rng.random()), rng.random(), rng.random()))
     df = spark.createDataFrame(rows, "segment int, key_col double, noise_a double, noise_b double")
-    out = segment_drivers(df, ["key_col", "noise_a", "noise_b"], top=1)
-    tops = {r.segment: r.feature for r in out.collect()}
+    out = segment_drivers(df, ["key_col", "noise_a", "noise_b"]).collect()
+    assert sorted(r["rank"] for r in out) == sorted([1, 2, 3] * 4)
+    tops = {r.segment: r.feature for r in out if r["rank"] == 1}
     assert tops == {1: "key_col", 2: "key_col", 3: "key_col", 4: "key_col"}

@@ -1,4 +1,4 @@
-"""Monthly file intake: new files only, re-sent months replace themselves.
+"""Monthly file intake: new files only, re-sent rows replace their own key.
 
 All rows are made up for the test.
 """
@@ -14,7 +14,7 @@ def _drop(spark, folder, name, rows):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def test_intake_appends_new_months_and_replaces_resent_ones(spark, tmp_path):
+def test_intake_appends_new_months_and_replaces_only_resent_rows(spark, tmp_path):
     incoming, store, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
     _drop(spark, incoming, "m1", [(1, 202101, 5), (2, 202101, 7), (2, 202101, 7)])
     assert intake_months(spark, f"{incoming}/*", store, SCHEMA, checkpoint=ckpt) >= 1
@@ -25,4 +25,4 @@ def test_intake_appends_new_months_and_replaces_resent_ones(spark, tmp_path):
     _drop(spark, incoming, "m1-again", [(1, 202101, 9), (3, 202101, 1)])
     intake_months(spark, f"{incoming}/*", store, SCHEMA, checkpoint=ckpt)
     got = sorted(tuple(r) for r in spark.read.parquet(store).select("numero_de_cliente", "foto_mes", "ctrx_quarter").collect())
-    assert got == [(1, 202101, 9), (1, 202102, 6), (3, 202101, 1)]
+    assert got == [(1, 202101, 9), (1, 202102, 6), (2, 202101, 7), (3, 202101, 1)]

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.plans import (
+    delivery_jobs,
     feature_jobs,
     forest_segment_jobs,
     model_jobs,
@@ -126,4 +127,7 @@ JOBS: dict[str, Job] = {
     "refit_best": selection_jobs.refit_best,
     "backtest_repeated_ensembles": selection_jobs.backtest_repeated_ensembles,
     "recipe_backtest": selection_jobs.recipe_backtest,
+    "recipe_training_table": recipe_jobs.recipe_training_table,
+    "snapshot_intake_relabel": delivery_jobs.revised_panel,
+    "campaign_hindsight_gain": delivery_jobs.campaign_hindsight,
 }

@@ -124,16 +124,24 @@ def pending(grid: DataFrame, log: DataFrame, params: Sequence[str], metric: str)
     return grid.join(done, list(params), "left_anti")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly under ``path``, sorted; empty when it does not exist."""
+    if not _exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in files.listStatus(folder))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote ``path`` finished."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def saved_model(spark: SparkSession, path: str) -> str | None:
     """A completely saved model under ``path``, if there is one.  MLlib writes
     the data last."""
-    if not _exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    attempts = sorted(status.getPath().toString() for status in files.listStatus(folder))
-    return next((a for a in attempts if _exists(spark, f"{a}/data/_SUCCESS")), None)
+    return next((a for a in subfolders(spark, path) if is_complete(spark, f"{a}/data")), None)
 
 
 def data_fingerprint(spark: SparkSession, data_dir: str, table: str = "snapshots") -> str:

@@ -25,6 +25,8 @@ SHARD_TOKENS = 1 << 20
 # Texts that are tokenized together in a task.
 TEXTS = 512
 LEVELS = 16
+# Words whose ids a task keeps, about 250 MB.
+KNOWN_WORDS = 1_000_000
 SHARD_SCHEMA = (
     "section int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, "
     "planes binary, ones binary"
@@ -46,7 +48,7 @@ def write_tokens(
         from pyspark import TaskContext
 
         section, shard = TaskContext.get().partitionId(), 0
-        encode = word_tokenizer(tokenizer).encode
+        encode = word_tokenizer(tokenizer, KNOWN_WORDS).encode
         end = np.uint32(end_id).tobytes()
         ids: list[int | None] = []
         tokens: list[bytes] = []

@@ -28,15 +28,16 @@ def byte_letters() -> list[str]:
 class KnownWords(dict):
     """Ids of every word met so far, as bytes; a new one is tokenized."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most: int) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = dict(enumerate(byte_letters()))
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+        if len(self) >= self.most:
             self.clear()
         letters = word.rstrip(MARKS)
         # Below U+0130 a letter has one spelling and one lower case.
@@ -55,10 +56,11 @@ class KnownWords(dict):
 
 
 class WordTokenizer:
-    """Encodes texts with the ``tokenizers`` file at ``path``."""
+    """Encodes texts with the ``tokenizers`` file at ``path``, keeping the ids
+    of at most ``most`` words."""
 
-    def __init__(self, path: str) -> None:
-        self.known = KnownWords(path)
+    def __init__(self, path: str, most: int = KNOWN_WORDS) -> None:
+        self.known = KnownWords(path, most)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a NULL
@@ -67,14 +69,14 @@ class WordTokenizer:
         return [b"".join(map(ids, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
-_LOADED: dict[str, WordTokenizer] = {}
+_LOADED: dict[tuple[str, int], WordTokenizer] = {}
 
 
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, most: int = KNOWN_WORDS) -> WordTokenizer:
     """The tokenizer of this Python worker, loaded once."""
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _LOADED:
-        _LOADED[path] = WordTokenizer(path)
-    return _LOADED[path]
+    if (path, most) not in _LOADED:
+        _LOADED[path, most] = WordTokenizer(path, most)
+    return _LOADED[path, most]

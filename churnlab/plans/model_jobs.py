@@ -216,6 +216,18 @@ def month_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.feature_importance(model, cols, spark)
 
 
+def best_before_stall(metric: dict[int, float | None], patience: int) -> int:
+    """The best round up to the first stretch of ``patience`` rounds without an
+    improvement.  Later rounds would never have been fitted."""
+    best = min(metric)
+    for r in sorted(metric):
+        if r > best + patience:
+            break
+        if metric[r] is not None and (metric[best] is None or metric[r] > metric[best]):
+            best = r
+    return best
+
+
 def boosting_curve(spark: SparkSession, data_dir: str, patience: int = 50, max_rounds: int = 1000) -> DataFrame:
     """Validation AUC on 202105 after every boosting round; rounds grow until
     ``patience`` rounds pass without improvement (at most ``max_rounds``)."""
@@ -228,9 +240,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, patience: int = 50, max_r
     while True:
         model = M.boosting(rounds, 20, 1.0, seed=SEED, max_bins=31, stepSize=0.1, maxDepth=4).fit(data)
         curve = _round_auc(model, valid)
-        rows = curve.collect()
-        best = max(rows, key=lambda r: (r["valid_auc"] if r["valid_auc"] is not None else -1.0, -r["round"]))
-        best_round = best["round"]
+        best_round = best_before_stall({r["round"]: r["valid_auc"] for r in curve.collect()}, patience)
         if best_round + patience <= rounds or rounds >= max_rounds:
             break
         rounds = min(max_rounds, rounds * 2)

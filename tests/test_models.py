@@ -82,3 +82,11 @@ def test_tree_ranks_held_out_churners(spark, planted_dir):
         rows.withColumn("y", (F.col("churn") == "yes").cast("double"))
     )
     assert auc.auc == pytest.approx(mllib, abs=1e-9)
+
+
+def test_boosting_stops_at_the_first_stall():
+    from churnlab.plans.model_jobs import best_before_stall
+
+    auc = {1: None, 2: 0.6, 3: 0.7, 4: 0.7, 5: 0.65, 6: 0.9}
+    assert best_before_stall(auc, 2) == 3
+    assert best_before_stall(auc, 3) == 6

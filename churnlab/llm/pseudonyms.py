@@ -23,6 +23,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Country codes with the fewest and most digits of their national numbers.  For
+# other countries only the limit of 15 digits with the country code is known.
+NATIONAL_DIGITS = {
+    "1|7|30|44|52|57|58|90|91": (10, 10),
+    "54": (10, 11),
+    "27|31|33|34|41|48|61|212|213|351|380|420": (9, 9),
+    "45|47|65|216|852": (8, 8),
+    r"\d{1,2}": (7, 13),
+    r"\d{3}": (7, 12),
+}
+
+
+def _international() -> str:
+    """Pattern of a phone number with its country code.
+
+    Digit groups belong to the number up to the length used in its country.
+    A group after a space that starts a value of another kind never does."""
+    apart = rf"(?:{OCTET}\.){{3}}{OCTET}|(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[./][0-3]\d[./](?:19|20)\d\d"
+    # These could also be the middle of a number that has just begun.
+    later = r"\d{3}-\d\d-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+    area_end = r"(?<=\(\d{1,5})\)[ .-]?"
+    digit = rf"(?:[.-](?=\d\d)| (?=\d\d)(?!(?:{apart})(?!\d))|{area_end})?\d"
+    late_digit = rf"(?:[.-](?=\d\d)| (?=\d\d)(?!(?:{apart}|{later})(?!\d)))?\d"
+    start = r"[ .-]?(?:\(0\)[ .-]?)?\(?\d"
+    numbers = [
+        rf"(?:{land}){start}(?:{digit}){{6}}(?:{late_digit}){{{least - 7},{most - 7}}}(?!\d)"
+        for land, (least, most) in NATIONAL_DIGITS.items()
+    ]
+    # After an area code in brackets, two groups are a whole number.
+    grouped = rf"\d{{1,3}}[ .-]?\((?!0\))\d{{1,5}}\)[ .-]?\d{{3,4}}(?:[.-]| (?!{apart}))\d{{4}}(?!\d)"
+    short = rf"\d{{1,3}}{start}(?:{digit}){{2,5}}"
+    return rf"\+(?:{'|'.join([*numbers[:-2], grouped, *numbers[-2:], short])})"
+
+
 # One pattern per kind, in the order in which they are tried at a position.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,5}[A-Za-z]{2,24}",
@@ -31,8 +65,7 @@ PATTERNS = {
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\d)",
+    "phone": rf"(?<![\d+])(?:{_international()}|\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}}|\d{{3}}\.\d{{3}}\.\d{{4}})(?!\d)",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
 }
 CANDIDATE = "|".join(PATTERNS.values())

@@ -94,6 +94,8 @@ PATTERNS = {
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
 }
 CANDIDATE = "|".join(PATTERNS.values())
+# Every candidate holds one of these; secrets can be letters only.
+NEEDED = "[0-9@]|AKIA|[a-f]{32}|[A-F]{32}"
 ROUNDS = 8
 # Dates are permuted within these 73,000 days, 1900-01-01 to 2099-11-13.
 FIRST_DAY, DAY_RANGE = "1900-01-01", (250, 292)
@@ -310,8 +312,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
         return out.otherwise(value)
 
     found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    # Most texts hold neither a digit nor an address and are passed through.
-    cut = docs.withColumn("__found", F.when(text.rlike("[0-9@]"), found))
+    # Most texts hold none of what every pattern needs and are passed through.
+    cut = docs.withColumn("__found", F.when(text.rlike(NEEDED), found))
     cut = cut.withColumn("__new", F.transform("__found", pseudonym))
     gaps = F.split(text, CANDIDATE, -1)
     joined = F.array_join(F.zip_with(gaps, "__new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")

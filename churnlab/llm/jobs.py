@@ -54,16 +54,10 @@ def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document; every shard has the source mixture
     of the corpus, and shard sizes in rows differ by one at most."""
-    docs = documents(spark, data_dir).select(
+    return interleaved_shards(documents(spark, data_dir), SHARDS).select(
         "doc_id",
-        "source",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    return interleaved_shards(docs, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -79,7 +79,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4096 tokens."""
     pieces = token_pieces(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack(pieces).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Text quality scores from random-indexing word vectors.
 
 Every word has a fixed sparse random vector.  A word's vector is that plus
-the sum of the random vectors of the words around it in the training texts,
-so words used alike get vectors alike without any matrix factorisation.  A
-document is pooled to the mean and the spread of its words' vectors, and the
-shares of words whose vector comes again a few words later.  A two-layer
-network turns them into a score, and a temperature fitted on texts that the
-network has not seen makes the score a probability.
-
-Training uses a bounded sample of labelled texts.  Scoring reads every text
-whole and needs only the model.
+the sum of the random vectors of the words around it in all texts, so words
+used alike get vectors alike without any matrix factorisation.  A document is
+pooled to the mean and the spread of its words' vectors, and the shares of
+words whose vector comes again a few words later.  A two-layer network turns
+them into a score, and a temperature fitted on texts that the network has not
+seen makes the score a probability.
+
+The network is trained on a bounded sample of labelled texts.  Scoring reads
+every text whole and needs only the model.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ WINDOW = 2
 HIDDEN = 32
 # Distances at which repeated words are looked for.
 REPEATS = range(1, 9)
-# Most labelled texts that training reads.
+# Most labelled texts that the network is trained on.
 TRAINING_ROWS = 8000
+# Parts of the vector table that are summed on their own.
+PARTS = 64
 # Most words of a text that are pooled in one step.
 STRETCH = 1 << 15
 # Words kept at most by a worker, about 25 MB.
@@ -86,14 +88,15 @@ def pool(text: str | None, table: np.ndarray) -> np.ndarray:
     return np.concatenate([mean, spread, repeated])
 
 
-def word_vectors(texts: DataFrame, tasks: int = 8) -> np.ndarray:
+def word_vectors(texts: DataFrame) -> np.ndarray:
     """Vector table learned from the column ``text``.
 
-    Each of ``tasks`` tasks returns one partial table of fixed size."""
+    Each task makes one partial table of fixed size, and their sum is
+    returned.  Sums are whole numbers, so their order does not matter."""
     base = random_vectors()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context = np.zeros_like(base)
+        context = np.zeros(base.shape, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 rows = word_rows(text.as_py())
@@ -105,14 +108,27 @@ def word_vectors(texts: DataFrame, tasks: int = 8) -> np.ndarray:
                         around[gap:] += base[part[:-gap]]
                     order = np.argsort(part, kind="stable")
                     used, first = np.unique(part[order], return_index=True)
-                    context[used] += np.add.reduceat(around[order], first)
-        yield pa.RecordBatch.from_pydict({"context": pa.array([context.tobytes()], pa.binary())})
+                    context[used] += np.add.reduceat(around[order], first).astype(np.int64)
+        yield tables({i: part for i, part in enumerate(np.split(context, PARTS)) if part.any()})
 
-    context = np.zeros_like(base)
-    for row in texts.select("text").repartition(tasks).mapInArrow(run, "context binary").toLocalIterator():
-        context += np.frombuffer(row.context, np.float32).reshape(base.shape)
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, context in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(context.as_py(), np.int64)
+        yield tables(sums)
+
+    def tables(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        columns = [pa.array(list(parts), pa.int32()), pa.array([p.tobytes() for p in parts.values()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "context"])
+
+    schema = "part int, context binary"
+    context = np.zeros((PARTS, VECTORS // PARTS, DIMENSIONS))
+    for row in texts.select("text").mapInArrow(run, schema).repartition("part").mapInArrow(add, schema).collect():
+        context[row.part] = np.frombuffer(row.context, np.int64).reshape(context.shape[1:])
+    context = context.reshape(base.shape)
     length = np.linalg.norm(context, axis=1, keepdims=True)
-    return base / np.sqrt(NONZERO).astype(np.float32) + context / np.maximum(length, 1)
+    return (base / np.sqrt(NONZERO) + context / np.maximum(length, 1)).astype(np.float32)
 
 
 @dataclass
@@ -185,7 +201,8 @@ def train_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
-    """Fit on at most ``rows`` labelled texts, chosen by a hash of their ids.
+    """Learn word vectors from all ``docs``, and fit the network on at most
+    ``rows`` labelled texts, chosen by a hash of their ids.
 
     Rows of ``labels`` with a NULL id or label are ignored.  At least one
     labelled text is needed."""
@@ -197,7 +214,7 @@ def train_quality_model(
     )
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = materialize(texts.join(F.broadcast(chosen), "id").select("label", "text"), "labelled-texts")
-    table = word_vectors(sample)
+    table = word_vectors(texts)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

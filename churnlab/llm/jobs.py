@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from churnlab.llm.digest_index import DigestIndex
 from churnlab.llm.byte_bpe import decode_texts, encode_texts
 from churnlab.llm.embedding_links import cosine_links
+from churnlab.llm.fill_in_middle import middle_pieces, round_trip_digests
 from churnlab.llm.packing import pack, token_pieces
 from churnlab.llm.pseudonyms import pseudonymize
 from churnlab.llm.quality import add_quality, train_quality_model
+from churnlab.llm.sentence_pieces import decode_pieces, encode_pieces
 from churnlab.llm.simhash import simhash_groups
 from churnlab.llm.stratified_shards import interleaved_shards
 from churnlab.llm.token_counts import add_token_counts
@@ -131,3 +133,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
     )
+
+
+def pieces_encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece, decode it, and digest both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_pieces(documents(spark, data_dir).select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def middle_moved_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change half of the documents to fill-in-the-middle texts, rebuild the
+    originals from them, and digest both."""
+    return round_trip_digests(middle_pieces(documents(spark, data_dir)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,31 @@ from churnlab.llm.grouped import text_slices
 
 MARKER = "▁"
 CHUNK = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
-# Chunks whose ids a task keeps, about 200 MB, and the longest of them; when
-# they are full, collecting starts anew.
+# Once a task has this many chunks, about 150 MB, it starts a new table.
 KNOWN_CHUNKS = 1_000_000
-LONGEST_KNOWN = 64
+
+
+class ChunkTable(dict):
+    """Numbers the distinct chunks in the order in which they are first met."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+        # Where the ids of every numbered chunk begin in ``ids``, and where the last ones end.
+        self.bounds = np.zeros(1, np.int64)
+        self.ids = np.empty(0, np.int32)
+
+    def __missing__(self, chunk: str) -> int:
+        number = self[chunk] = len(self)
+        self.new.append(chunk)
+        return number
+
+    def add(self, ids: Sequence[list[int]]) -> None:
+        """Append the ids of the new chunks."""
+        ends = self.bounds[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        self.bounds = np.append(self.bounds, ends)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
+        self.new = []
 
 
 class PieceModel:
@@ -41,37 +63,26 @@ class PieceModel:
         crossing = any(MARKER in piece.lstrip(MARKER) for piece in pieces)
         if crossing or self.library.normalize("a  b ") != f"{MARKER}a{MARKER * 2}b{MARKER}":
             raise ValueError("pieces of this model can reach over the end of a word")
-        self.known: dict[str, np.ndarray] = {}
-
-    def segment(self, chunks: Sequence[str]) -> list[np.ndarray]:
-        """Ids of each of the distinct ``chunks``."""
-        new = [c for c in chunks if c not in self.known]
-        # The library adds the first marker itself, but not before an empty text.
-        found = self.library.encode([c[1:] for c in new], num_threads=1)
-        marker = [self.library.piece_to_id(MARKER)]
-        fresh = {c: np.array(ids if len(c) > 1 else marker, np.int32) for c, ids in zip(new, found)}
-        ids = [fresh[c] if c in fresh else self.known[c] for c in chunks]
-        if len(self.known) + len(fresh) > KNOWN_CHUNKS:
-            self.known.clear()
-        self.known.update((c, i) for c, i in fresh.items() if len(c) <= LONGEST_KNOWN)
-        return ids
+        self.marker = [self.library.piece_to_id(MARKER)]
+        self.table = ChunkTable()
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text ends."""
+        if len(self.table) > KNOWN_CHUNKS:
+            self.table = ChunkTable()
+        table = self.table
         chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
-        last = np.cumsum([len(c) for c in chunks])
-        table = pa.array([c for own in chunks for c in own], pa.string()).dictionary_encode()
-        if not len(table):
-            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        ids = self.segment(table.dictionary.to_pylist())
-        sizes = np.array([len(i) for i in ids])
-        codes = table.indices.to_numpy()
-        lengths = sizes[codes]
+        last = np.cumsum([len(own) for own in chunks])
+        numbers = np.fromiter(map(table.__getitem__, chain.from_iterable(chunks)), np.int64, last[-1])
+        # The library adds the first marker itself, but not before an empty text.
+        found = self.library.encode([chunk[1:] for chunk in table.new], num_threads=1)
+        table.add([ids or self.marker for ids in found])
+        starts = table.bounds[numbers]
+        lengths = table.bounds[numbers + 1] - starts
         ends = np.cumsum(lengths)
-        # An id's place in the table is its chunk's first place there and its place in the chunk.
-        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - lengths)
-        places = np.repeat(shift, lengths) + np.arange(ends[-1])
-        return np.concatenate(ids)[places], np.append(0, ends)[last]
+        # An id stands in the table where its chunk begins, plus its place in the chunk.
+        places = np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())
+        return table.ids[places], np.append(0, ends)[last]
 
 
 _LOADED: dict[str, PieceModel] = {}
@@ -114,7 +125,10 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_model(model).library
         for part in text_slices(batches, len(own)):
-            texts = [library.decode(ids) if ids else "" for ids in part.column(len(own)).to_pylist()]
+            lists = part.column(len(own))
+            ids = lists.flatten().to_numpy().tolist()
+            ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+            texts = [library.decode(ids[a:b]) if b > a else "" for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*own, "token_ids").mapInArrow(run, schema)

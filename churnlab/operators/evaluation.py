@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from churnlab.operators.ordering import (
     prefix_sums,
     value_ranks,
 )
-from churnlab.spec import BAJA2, BREAK_EVEN, DEFAULT, PanelSpec
+from churnlab.spec import BAJA1, BAJA2, BREAK_EVEN, DEFAULT, PanelSpec
 
 
 def average_duplicate_scores(scores: DataFrame, key: Sequence[str], score: str = "prob") -> DataFrame:
@@ -73,6 +74,56 @@ def peak_gain(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Payoff:
+    """What contacting a customer brings, by the customer's label."""
+
+    name: str
+    baja2: int
+    baja1: int
+    other: int
+
+    def amount(self, label: str = DEFAULT.label) -> Column:
+        """The payoff of a row; a NULL label counts as other."""
+        lab = F.col(label)
+        return F.when(lab == BAJA2, self.baja2).when(lab == BAJA1, self.baja1).otherwise(self.other).cast("long")
+
+
+def payoff_scenarios(
+    scored: DataFrame,
+    by: Sequence[str],
+    payoffs: Sequence[Payoff],
+    score: str = "prob",
+    tiebreak: Sequence[str] = (DEFAULT.entity,),
+    label: str = DEFAULT.label,
+) -> DataFrame:
+    """Per group and payoff, the highest cumulative payoff ``best_gain``, the
+    first rank ``best_k`` that reaches it, and ``full_gain`` of the whole group.
+
+    The rows are ranked once, as in :func:`gain_curve`, with a running total
+    for every payoff."""
+    names = [p.name for p in payoffs]
+    if len(set(names)) < len(names):
+        raise ValueError(f"two payoffs have the same name: {names}")
+    order = [F.col(score).desc_nulls_last()] + [F.col(t).asc() for t in tiebreak]
+    numbered = {str(i): p.amount(label) for i, p in enumerate(payoffs)}
+    curve = prefix_sums(scored.select(*by, score, *tiebreak, label), by, order, sums=numbered, rn="rank")
+    totals = curve.groupBy(*by).agg(
+        *[F.max(F.struct(F.col(f"cum_{i}").alias("gain"), (-F.col("rank")).alias("rank"))).alias(f"b{i}") for i in numbered],
+        *[F.max_by(f"cum_{i}", "rank").alias(f"f{i}") for i in numbered],
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("payoff"),
+            (-F.col(f"b{i}.rank")).alias("best_k"),
+            F.col(f"b{i}.gain").alias("best_gain"),
+            F.col(f"f{i}").alias("full_gain"),
+        )
+        for i, name in enumerate(names)
+    ]
+    return totals.select(*by, F.inline(F.array(*rows)))
+
+
 def plateau_gain(curve: DataFrame, by: Sequence[str], width: int = 2001) -> DataFrame:
     """Peak of the centred moving mean of the cumulative gain.
 

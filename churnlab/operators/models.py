@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -92,7 +92,9 @@ def training_frame(df: DataFrame, features: str = "features") -> DataFrame:
     stored = checkpoint(df)
     parts = max(1, math.ceil(stored.count() * width / VALUES_PER_PARTITION))
     row = F.xxhash64(*stored.columns)
-    return stored.repartition(parts, row).sortWithinPartitions(row).cache()
+    dealt = stored.repartition(parts, row).sortWithinPartitions(row)
+    # The names of the features would travel with every task of a fit.
+    return dealt.withMetadata(features, {}).cache()
 
 
 def config_key(**params) -> str:
@@ -310,7 +312,7 @@ def leaf_ids(model, df: DataFrame, keep: Sequence[str], name: str = "leaves") ->
     m = model.copy()
     m.setLeafCol("__leaves")
     out = m.transform(df)
-    if isinstance(model, DecisionTreeRegressionModel):
+    if isinstance(model, (DecisionTreeRegressionModel, DecisionTreeClassificationModel)):
         leaves = F.array(F.col("__leaves").cast("int"))
     else:
         leaves = F.transform(vector_to_array(F.col("__leaves")), lambda x: x.cast("int"))

@@ -34,6 +34,17 @@ def round_half_up(x: Column, w: float) -> Column:
     return F.floor(prod + F.lit(Decimal("0.5"))).cast("long")
 
 
+def is_sampled(
+    rate: float | Column, spec: PanelSpec = DEFAULT, salt: str = "undersample", seed: int = DEFAULT_SEED
+) -> Column:
+    """True for every churn row and for CONTINUA rows whose keyed draw is at
+    most ``rate``; NULL for a NULL label."""
+    u = keyed_uniform(salt, spec.entity, spec.period, seed=seed)
+    lab = F.col(spec.label)
+    r = rate if isinstance(rate, Column) else F.lit(float(rate))
+    return lab.isin(list(CHURN)) | ((lab == CONTINUA) & (u <= r))
+
+
 def undersample(
     df: DataFrame,
     rate: float | Column,
@@ -43,10 +54,7 @@ def undersample(
 ) -> DataFrame:
     """Keep every churn row and CONTINUA rows whose keyed draw is at most
     ``rate``; NULL labels are dropped.  A pure filter: no shuffle."""
-    u = keyed_uniform(salt, spec.entity, spec.period, seed=seed)
-    lab = F.col(spec.label)
-    r = rate if isinstance(rate, Column) else F.lit(float(rate))
-    return df.where(lab.isin(list(CHURN)) | ((lab == CONTINUA) & (u <= r)))
+    return df.where(is_sampled(rate, spec, salt, seed))
 
 
 def undersample_weighted(
@@ -274,21 +282,25 @@ def column_shuffled_copy(
     """A copy of ``df`` in which every column of ``cols`` is moved by its own
     random permutation of the rows, which keeps each column's distribution
     and breaks every relation between columns.  Keys are renumbered so the
-    copy never collides with real rows.  Each column is one distributed
-    row numbering and an evenly spread equi-join on the number.
+    copy never collides with real rows.  All columns are numbered in one ordered
+    pass over their cells.
     """
-    base = prefix_sums(df.select(*spec.key), [], [F.col(spec.entity).asc(), F.col(spec.period).asc()], rn="__i")
-    out = base.select("__i", (-F.col("__i")).cast("long").alias(spec.entity), F.col(spec.period))
-    for c in cols:
-        u = keyed_uniform(f"{salt}:{c}", spec.entity, spec.period, seed=seed)
-        moved = prefix_sums(
-            df.select(*spec.key, c, u.alias("__u")),
-            [],
-            [F.col("__u").asc(), F.col(spec.entity).asc(), F.col(spec.period).asc()],
-            rn="__i",
-        ).select("__i", c)
-        out = out.join(moved, "__i", "inner")
-    return out.drop("__i")
+    rows = prefix_sums(df.select(*spec.key), [], [F.col(spec.entity).asc(), F.col(spec.period).asc()], rn="__i")
+    cells = [
+        F.struct(
+            F.lit(c).alias("column"),
+            F.col(c).cast("double").alias("value"),
+            keyed_uniform(f"{salt}:{c}", spec.entity, spec.period, seed=seed).alias("u"),
+        )
+        for c in cols
+    ]
+    order = [F.col("u").asc(), F.col(spec.entity).asc(), F.col(spec.period).asc()]
+    moved = prefix_sums(df.select(*spec.key, F.inline(F.array(*cells))), ["column"], order, rn="__i")
+    dealt = moved.groupBy("__i").agg(
+        *[F.max(F.when(F.col("column") == c, F.col("value"))).cast(df.schema[c].dataType).alias(c) for c in cols]
+    )
+    keys = rows.select("__i", (-F.col("__i")).cast("long").alias(spec.entity), F.col(spec.period))
+    return keys.join(dealt, "__i").drop("__i")
 
 
 def sampling_report(before: DataFrame, after: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:

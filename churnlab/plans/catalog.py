@@ -23,6 +23,7 @@ from churnlab.plans import (
     segment_jobs,
     selection_jobs,
     scoring_jobs,
+    tree_jobs,
     trial_jobs,
 )
 
@@ -130,4 +131,11 @@ JOBS: dict[str, Job] = {
     "recipe_training_table": recipe_jobs.recipe_training_table,
     "snapshot_intake_relabel": delivery_jobs.revised_panel,
     "campaign_hindsight_gain": delivery_jobs.campaign_hindsight,
+    "three_class_tree_contacts": tree_jobs.three_class_contacts,
+    "boosting_rounds_by_gain": tree_jobs.boosting_rounds,
+    "boosted_model_nodes": tree_jobs.boosted_nodes,
+    "payoff_scenarios": scoring_jobs.payoff_comparison,
+    "churner_segment_histories": forest_segment_jobs.churner_segment_histories,
+    "leaf_proximity_threshold": forest_segment_jobs.churner_similarity_graph,
+    "kmeans_segments_fixed": forest_segment_jobs.month_segments,
 }

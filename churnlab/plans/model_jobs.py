@@ -58,20 +58,24 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.positive_probability(model, future).select(*KEY, "prob")
 
 
-def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_model(spark: SparkSession, data_dir: str) -> tuple[M.GBTClassificationModel, list[str]]:
     """64 boosting rounds on 31 bins, 200 rows per leaf, 30% of the features,
-    trained on all churn rows and 5% of the staying rows."""
-    data, future, cols = _train_score(spark, data_dir, sample_rate=0.05)
+    trained on all churn rows and 5% of the staying rows; and its features."""
+    data, _, cols = _train_score(spark, data_dir, sample_rate=0.05)
     path = M.model_store(spark, "boosted", data_dir, rounds=64, leaf=200, share=0.3, seed=SEED, rate=0.05)
-    model = M.fit_or_load(M.boosting(64, 200, 0.3, seed=SEED), data, path, M.GBTClassificationModel)
+    return M.fit_or_load(M.boosting(64, 200, 0.3, seed=SEED), data, path, M.GBTClassificationModel), cols
+
+
+def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of 202107 by the boosted model."""
+    model, cols = boosted_model(spark, data_dir)
+    future = M.assemble(C.labelled_panel(spark, data_dir, month=SCORE_MONTH), cols, keep=KEY)
     return M.positive_probability(model, future).select(*KEY, "prob")
 
 
 def boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked feature importance of the boosted model."""
-    data, _, cols = _train_score(spark, data_dir, sample_rate=0.05)
-    path = M.model_store(spark, "boosted", data_dir, rounds=64, leaf=200, share=0.3, seed=SEED, rate=0.05)
-    model = M.fit_or_load(M.boosting(64, 200, 0.3, seed=SEED), data, path, M.GBTClassificationModel)
+    model, cols = boosted_model(spark, data_dir)
     return M.feature_importance(model, cols, spark)
 
 

@@ -13,7 +13,7 @@ from churnlab.operators import evaluation as E
 from churnlab.operators import relational as R
 from churnlab.operators.sampling import repeated_splits, stratified_folds
 from churnlab.plans import common as C
-from churnlab.sources.sinks import write_id_list, write_table
+from churnlab.sources.sinks import write_flags, write_id_list
 from churnlab.session import work_dir
 from churnlab.spec import BREAK_EVEN, DEFAULT
 
@@ -47,6 +47,19 @@ def plateau_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.plateau_gain(_curve(spark, data_dir), G, 2001)
 
 
+# What contacting a customer brings if an offer costs more, or if everybody who leaves can be kept.
+PAYOFFS = (
+    E.Payoff("base", baja2=780_000, baja1=-20_000, other=-20_000),
+    E.Payoff("double_cost", baja2=760_000, baja1=-40_000, other=-40_000),
+    E.Payoff("any_leaver", baja2=780_000, baja1=780_000, other=-20_000),
+)
+
+
+def payoff_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best list size and gain of every recipe and replicate under each payoff."""
+    return E.payoff_scenarios(C.labelled_scores(spark, data_dir), G, PAYOFFS)
+
+
 def threshold_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, hits and gain of contacting every score above 0.025."""
     return E.threshold_gain(C.labelled_scores(spark, data_dir), G, BREAK_EVEN)
@@ -76,15 +89,10 @@ FLAG_CUTOFFS = (10000, 11000, 12000, 13000)
 def future_top_k_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 202109 customer flagged in or out of the top k, per cutoff.
 
-    Also writes one ``numero_de_cliente,Predicted`` file per cutoff."""
+    Also writes a folder per recipe and replicate, with one
+    ``numero_de_cliente,Predicted`` file per cutoff."""
     flags = E.flag_top_k(C.scores(spark, data_dir, C.FUTURE_MONTH), G, FLAG_CUTOFFS)
-    out = work_dir(spark, "contact-flags")
-    write_table(
-        flags.select("k", S.entity, F.col("predicted").alias("Predicted")),
-        out,
-        fmt="csv",
-        partition_by=["k"],
-    )
+    write_flags(flags, work_dir(spark, "contact-flags"), by=[*G, "k"])
     return flags
 
 

@@ -31,6 +31,7 @@ from churnlab.operators import relational as R
 from churnlab.operators.evaluators import GainEvaluator
 from churnlab.operators.ordering import prefix_sums
 from churnlab.operators.sampling import repeated_splits
+from churnlab.operators.trees import fit_unsplit
 from churnlab.plans import common as C
 from churnlab.plans import recipe_jobs as RJ
 from churnlab.session import checkpoint, shared_dir, work_dir
@@ -65,12 +66,16 @@ def split_keys(frame: DataFrame, n: int, salt: str = "holdout") -> DataFrame:
     return checkpoint(repeated_splits(keys, n, [S.label], TEST_SHARE, salt=salt).select("split", *KEY, "in_test"))
 
 
-def holdout_gain(frame: DataFrame, splits: DataFrame, split: int, estimator) -> float:
+def holdout_gain(frame: DataFrame, splits: DataFrame, split: int, estimator, min_split: int = 0) -> float:
     """Fit on the 70% of ``split``, score its 30% and return the test gain
-    scaled to the whole month."""
+    scaled to the whole month.  Nodes of a single tree with fewer than
+    ``min_split`` rows stay leaves."""
     part = frame.join(splits.where(F.col("split") == split), KEY)
-    model = estimator.fit(part.where(~F.col("in_test")))
-    scored = M.positive_probability(model, part.where("in_test"))
+    train, test = part.where(~F.col("in_test")), part.where("in_test")
+    if min_split:
+        scored = fit_unsplit(estimator, train, min_split).probability(test)
+    else:
+        scored = M.positive_probability(estimator.fit(train), test)
     g = scored.agg(F.sum(F.when(F.col("prob") > BREAK_EVEN, F.col("gain"))).alias("g")).first()["g"]
     return float(g or 0) / TEST_SHARE
 
@@ -161,12 +166,13 @@ def sequential_comparison(spark: SparkSession, data_dir: str, max_seeds: int = 3
     return spark.createDataFrame(rows, "look int, n_pairs int, mean_deep double, mean_shallow double, p_value double, winner string")
 
 
-# Tree grid: depth, rows per leaf and complexity (cp), each on three splits.
+# Tree grid: depth, rows per split node and per leaf, and complexity (cp), each on three splits.
 TREE_GRID_DEPTH = (4, 6, 8)
+TREE_GRID_MINSPLIT = (20, 200)
 TREE_GRID_MINBUCKET = (10, 50)
 TREE_GRID_CP = (0.0, 0.01)
 TREE_GRID_SEEDS = (1, 2, 3)
-TREE_LOG_SCHEMA = "fecha timestamp_ntz, semilla int, cp double, maxdepth int, minbucket int, ganancia_test double"
+TREE_LOG_SCHEMA = "fecha timestamp_ntz, semilla int, cp double, maxdepth int, minsplit int, minbucket int, ganancia_test double"
 
 
 def _cp_tree(depth: int, minbucket: int, cp: float, root_variance: float, seed: int):
@@ -176,29 +182,32 @@ def _cp_tree(depth: int, minbucket: int, cp: float, root_variance: float, seed:
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str, batch: int = 8) -> DataFrame:
-    """Grid over depth, leaf size and cp, each trial the holdout gain of
+    """Grid over depth, split and leaf sizes and cp, each trial the holdout gain of
     one split of 202105, logged after every batch; a restarted search runs
     only the trials missing from the log.  Returns the log summarised per
     parameter set, best first."""
     frame, _ = month_frame(spark, data_dir)
-    log_path = _trial_log_path(spark, "tree-grid", data_dir)
+    log_path = _trial_log_path(spark, "tree-grid", data_dir, params=R.TRIAL_PARAMS)
     splits = split_keys(frame, max(TREE_GRID_SEEDS), "grid")
     p = frame.agg(F.avg("target").alias("p")).first()["p"] or 0.0
     root_var = p * (1 - p)
-    grid = list(product(TREE_GRID_SEEDS, TREE_GRID_CP, TREE_GRID_DEPTH, TREE_GRID_MINBUCKET))
+    params = ["semilla", *R.TRIAL_PARAMS]
+    grid = list(product(TREE_GRID_SEEDS, TREE_GRID_CP, TREE_GRID_DEPTH, TREE_GRID_MINSPLIT, TREE_GRID_MINBUCKET))
     log = read_trial_log(spark, log_path, TREE_LOG_SCHEMA)
-    done = {tuple(r) for r in log.where(F.col("ganancia_test").isNotNull()).select("semilla", "cp", "maxdepth", "minbucket").collect()}
+    done = {tuple(r) for r in log.where(F.col("ganancia_test").isNotNull()).select(*params).collect()}
     todo = [g for g in grid if g not in done]
+
+    def gain(trial: tuple) -> float:
+        seed, cp, depth, min_split, min_leaf = trial
+        return holdout_gain(frame, splits, seed, _cp_tree(depth, min_leaf, cp, root_var, DEFAULT_SEED + seed), min_split)
+
     for start in range(0, len(todo), batch):
         chunk = todo[start:start + batch]
-        gains = M.parallel(
-            lambda g: holdout_gain(frame, splits, g[0], _cp_tree(g[2], g[3], g[1], root_var, DEFAULT_SEED + g[0])), chunk
-        )
-        rows = [(s, cp, d, mb, g) for (s, cp, d, mb), g in zip(chunk, gains)]
-        append_trials(spark.createDataFrame(rows, "semilla int, cp double, maxdepth int, minbucket int, ganancia_test double"), log_path)
-    log = spark.read.parquet(log_path)
-    summary = R.trial_summary(log, ("cp", "maxdepth", "minbucket"))
-    return summary.orderBy(F.col("mean_gain").desc(), "maxdepth", "minbucket", "cp")
+        rows = [(*trial, found) for trial, found in zip(chunk, M.parallel(gain, chunk))]
+        schema = "semilla int, cp double, maxdepth int, minsplit int, minbucket int, ganancia_test double"
+        append_trials(spark.createDataFrame(rows, schema), log_path)
+    summary = R.trial_summary(spark.read.parquet(log_path))
+    return summary.orderBy(F.col("mean_gain").desc(), "maxdepth", "minsplit", "minbucket", "cp")
 
 
 # Boosting search space: (name, low, high, kind).
@@ -283,7 +292,7 @@ def hyperparameter_search(
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best parameter set of the tuning log on all training
     months and score 202109.  The tuning fits saw 70% of one month, so the
-    leaf size is scaled by the growth in training rows."""
+    split and leaf sizes are scaled by the growth in training rows."""
     trials = read_table(spark, data_dir, "trials")
     best = R.best_trials(trials, 1).first()
     p = C.labelled_panel(spark, data_dir)
@@ -293,11 +302,13 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = data.count()
     month_rows = p.where((F.col(S.period) == HOLDOUT_MONTH) & F.col(S.label).isNotNull()).count()
     growth = n_train / max(1.0, (1 - TEST_SHARE) * month_rows)
-    min_leaf = max(1, int(round(best["minbucket"] * growth)))
+    min_leaf, min_split = (max(1, round(best[size] * growth)) for size in ("minbucket", "minsplit"))
     pos = data.agg(F.avg("target")).first()[0] or 0.0
-    model = _cp_tree(min(int(best["maxdepth"]), 30), min_leaf, float(best["cp"]), pos * (1 - pos), DEFAULT_SEED).fit(data)
+    # MLlib refuses depths above 30.
+    tree = _cp_tree(int(best["maxdepth"]), min_leaf, float(best["cp"]), pos * (1 - pos), DEFAULT_SEED)
+    model = fit_unsplit(tree, data, min_split)
     future = M.assemble(p.where(F.col(S.period) == C.FUTURE_MONTH), cols, keep=KEY)
-    out = M.positive_probability(model, future).select(
+    out = model.probability(future).select(
         *KEY, "prob", F.lit(int(best["maxdepth"])).alias("max_depth"), F.lit(min_leaf).alias("min_leaf")
     )
     data.unpersist()

@@ -94,6 +94,17 @@ def write_id_list(df: DataFrame, path: str, entity: str = DEFAULT.entity) -> str
     return path
 
 
+def write_flags(
+    flags: DataFrame, path: str, by: Sequence[str] = (), entity: str = DEFAULT.entity, flag: str = "predicted"
+) -> str:
+    """Write ids and their 0/1 ``flag`` as comma-separated files with the header
+    ``{entity},Predicted``: one file for each combination of ``by``, in a
+    folder of its own, or a single file without ``by``."""
+    rows = flags.select(*by, entity, F.col(flag).alias("Predicted"))
+    rows = rows.repartition(*by) if by else rows.coalesce(1)
+    return write_table(rows, path, fmt="csv", partition_by=by)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -6,7 +6,6 @@ a customer leaves, and a few customers leave every month.
 
 from __future__ import annotations
 
-import random
 from dataclasses import replace
 
 import pytest
@@ -14,28 +13,6 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import models as M
 from churnlab.plans import model_jobs, recipe_jobs as RJ
-from churnlab.spec import months_between
-
-MONTHS = months_between(202001, 202109)
-
-
-@pytest.fixture(scope="module")
-def planted_dir(spark, tmp_path_factory):
-    rng = random.Random(11)
-    rows = []
-    for e in range(600):
-        cid = 100000000 + e
-        start = rng.randrange(0, 6)
-        stop = len(MONTHS) if rng.random() < 0.7 else rng.randrange(start + 3, len(MONTHS))
-        for i in range(start, stop):
-            leaving = stop < len(MONTHS) and i >= stop - 2
-            ctrx = rng.randrange(0, 5) if leaving else rng.randrange(20, 60)
-            rows.append((cid, MONTHS[i], ctrx, float(rng.randrange(0, 100000)), rng.randrange(18, 80)))
-    df = spark.createDataFrame(rows, "numero_de_cliente long, foto_mes int, ctrx_quarter int, mpayroll double, cliente_edad int")
-    path = str(tmp_path_factory.mktemp("planted"))
-    df.write.parquet(f"{path}/snapshots.parquet")
-    return path
-
 
 def test_recipe_scores_every_customer_once_and_resumes(spark, planted_dir):
     recipe = replace(RJ.LAGS, seeds=2, rounds=5, min_leaf=5, negative_rate=0.5)

@@ -8,10 +8,16 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from churnlab.operators.sampling import column_shuffled_copy
-from churnlab.plans.forest_segment_jobs import proximity_pairs, segment_drivers, ward_merges
+from churnlab.operators.similarity import leaf_components, proximity_pairs, similar_pairs, weighted_segments
+from churnlab.plans import common as C
+from churnlab.plans import forest_segment_jobs as jobs
+from churnlab.plans.forest_segment_jobs import histories_before_leaving, segment_drivers, ward_merges
+
+KEY = ["numero_de_cliente", "foto_mes"]
 
 
 def _tokens(rng, n_rows, n_trees, leaves):
@@ -74,3 +80,94 @@ def test_segment_drivers_find_the_segmenting_column(spark):
     assert sorted(r["rank"] for r in out) == sorted([1, 2, 3] * 4)
     tops = {r.segment: r.feature for r in out if r["rank"] == 1}
     assert tops == {1: "key_col", 2: "key_col", 3: "key_col", 4: "key_col"}
+
+
+def test_similar_pairs_match_brute_force_by_full_key(spark):
+    rng = random.Random(9)
+    lists = [[rng.randrange(2) for _ in range(8)] for _ in range(12)]
+    # Customers have several months, and many rows share all their leaves.
+    nodes = [(e % 15, 202001 + e // 15, lists[rng.randrange(12)]) for e in range(45)]
+    df = spark.createDataFrame(nodes, "numero_de_cliente long, foto_mes int, leaves array<int>")
+    got = {tuple(r[:4]): (r.proximity, r.leaves) for r in similar_pairs(df, 8, 0.5).collect()}
+    want = {}
+    for a, b in itertools.combinations_with_replacement(sorted(nodes), 2):
+        share = sum(x == y for x, y in zip(a[2], b[2])) / 8
+        if share >= 0.5:
+            want[(*a[:2], *b[:2])] = (share, a[2] if a is b else None)
+    assert got == want
+
+
+def test_leaf_components_are_the_principal_components(spark):
+    rng = np.random.default_rng(5)
+    kinds = rng.integers(0, 4, size=(25, 6))
+    kinds[:12, :4] = 0
+    rows = [kinds[i].tolist() for i in rng.integers(0, 25, 300)]
+    df = spark.createDataFrame([(r,) for r in rows], "leaves array<int>")
+    found = {tuple(r.leaves): r.point for r in leaf_components(df, [4] * 6, 2).collect()}
+    ones = np.array([[leaf == at for leaf in row for at in range(4)] for row in rows], float)
+    centred = ones - ones.mean(axis=0)
+    _, spread, axes = np.linalg.svd(centred, full_matrices=False)
+    points = np.array([found[tuple(r)] for r in rows])
+    for i in range(2):
+        expected = centred @ axes[i]
+        assert abs(expected @ points[:, i]) == pytest.approx(spread[i] ** 2, rel=1e-4)
+    assert abs(points[:, 0] @ points[:, 1]) < 1e-5 * spread[0] ** 2
+
+
+def test_segments_are_complete_and_do_not_depend_on_partitions(spark):
+    rng = random.Random(2)
+    centres = [(10.0 * i, 5.0 * (i % 3)) for i in range(6)]
+    rows = [([x + rng.randrange(3) / 4, y + rng.randrange(3) / 4], 1 + rng.randrange(9)) for x, y in centres * 20]
+    results = []
+    for parts, order in ((4, rows), (8, rows[::-1])):
+        df = spark.createDataFrame(order, "point array<double>, n long").repartition(parts)
+        segments, found = weighted_segments(df, 6)
+        results.append({(*r.point,): r.segment for r in segments.collect()})
+        assert len(found) == 6
+    assert results[0] == results[1]
+    assert {s for s in results[0].values()} == set(range(1, 7))
+    # Every planted group is a segment of its own.
+    assert len({(round(x / 10), s) for (x, _), s in results[0].items()}) == 6
+    few, _ = weighted_segments(spark.createDataFrame([([1.0], 3), ([1.0], 2), ([2.0], 1)], "point array<double>, n long"), 6)
+    assert sorted(r.segment for r in few.collect()) == [1, 1, 2]
+
+
+def test_histories_count_each_departure(spark):
+    # Customer 1 leaves twice and customer 2 once.
+    rows = [(1, m, float(m % 100)) for m in (202001, 202002, 202003, 202006, 202007)] + [(2, 202012, None), (2, 202101, 4.0)]
+    panel = spark.createDataFrame(rows, "numero_de_cliente long, foto_mes int, x double")
+    left = [(1, 202002, 1), (1, 202006, 1), (2, 202012, 1)]
+    segmented = spark.createDataFrame(left, "numero_de_cliente long, foto_mes int, segment int")
+    got = {r.months_to_churn: (r.n, r["mean"]) for r in histories_before_leaving(panel, segmented).collect()}
+    assert got == {-1: (3, (3 + 7 + 4) / 3), -2: (3, 4.0), -3: (1, 1.0), -5: (1, 3.0), -6: (1, 2.0), -7: (1, 1.0)}
+
+
+def test_segment_jobs_cover_every_churner(spark, planted_dir):
+    labels = C.labels(spark, planted_dir)
+    churners = {tuple(r) for r in labels.where("clase_ternaria = 'BAJA+2'").select(*KEY).collect()}
+    kmeans = jobs.churner_kmeans_segments(spark, planted_dir).collect()
+    assert {tuple(r[:2]) for r in kmeans} == churners and len(kmeans) == len(churners)
+    nested = jobs.unsupervised_segments(spark, planted_dir).collect()
+    assert {tuple(r[:2]) for r in nested} == churners
+    assert all(len({r[f"labels_{k}"] for r in nested}) == k for k in range(3, 11))
+    histories = jobs.churner_segment_histories(spark, planted_dir)
+    totals = histories.groupBy("months_to_churn", "column").sum("n").collect()
+    assert {r[2] for r in totals if r.months_to_churn in (-1, -2)} == {len(churners)}
+    report = jobs.churner_segmentation_report(spark, planted_dir, staying=300).collect()
+    leavers = labels.where("clase_ternaria in ('BAJA+1', 'BAJA+2')").count()
+    assert sum(r.n for r in report) == leavers + 300 and len(report) == 8
+
+
+def test_month_segments_and_graph_on_the_planted_panel(spark, planted_dir):
+    rows = jobs.month_segments(spark, planted_dir).toPandas()
+    assert len(rows) == C.labels(spark, planted_dir, month=202104).where("clase_ternaria is not null").count()
+    assert abs(rows.x1.cov(rows.x2)) < 1e-6 and rows.x1.var() >= rows.x2.var() - 1e-9
+    assert rows.prob.between(0, 1).all()
+    points = rows.groupby(["x1", "x2"]).segment.nunique()
+    assert points.max() == 1 and rows.segment.nunique() == min(15, len(points)) == rows.segment.max()
+    graph = jobs.churner_similarity_graph(spark, planted_dir).toPandas()
+    own = graph[graph.leaves.notna()]
+    assert (own.proximity == 1).all() and own.leaves.map(len).eq(100).all()
+    places = {(r.numero_de_cliente_a, r.foto_mes_a): np.array(r.leaves) for r in own.itertuples()}
+    want = sum((places[a] == places[b]).mean() >= 0.5 for a, b in itertools.combinations(places, 2))
+    assert len(graph) == len(places) + want

@@ -13,7 +13,7 @@ text counts as empty.
 
 from __future__ import annotations
 
-import re
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -42,7 +42,7 @@ class DigestIndex:
     buckets: int = 64
 
     def __post_init__(self) -> None:
-        self.table = "digests_" + re.sub(r"\W", "_", self.path)[-90:].lower()
+        self.table = f"digests_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} "
             f"({DIGEST} string, keep_id bigint, group_size bigint, batch string) USING parquet "
@@ -52,7 +52,9 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def add(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None
+    ) -> DataFrame:
         """Deduplicate ``docs`` within themselves and against the index,
         append the new texts, and return every row with its decision.
 
@@ -65,8 +67,11 @@ class DigestIndex:
         its text has an id.  Rows that repeat both id and text are the same
         document and share one decision.  An empty batch gives an empty
         result.
+
+        A job that can be restarted names its ``batch``.  Adding a batch again
+        under its name changes nothing and gives the same decisions.
         """
-        batch = uuid.uuid4().hex
+        batch = batch or uuid.uuid4().hex
         own = [c for c in docs.columns if c not in DECISION]
         rows = docs.select(*own).withColumn(DIGEST, text_digest(F.col(text_col)))
         groups = materialize(

@@ -28,14 +28,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.R
             start = stop
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema, weigh: int) -> Iterator[pa.RecordBatch]:
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, weigh: int | None = None) -> Iterator[pa.RecordBatch]:
     """Collect ``rows`` into batches that are sent on once they hold
     :data:`PART_ROWS` rows or :data:`PART_VALUES` bytes in field ``weigh``."""
     held: list[tuple] = []
     size = 0
     for row in rows:
         held.append(row)
-        size += len(row[weigh])
+        size += 0 if weigh is None else len(row[weigh])
         if len(held) >= PART_ROWS or size >= PART_VALUES:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
             held, size = [], 0

@@ -7,6 +7,7 @@ returns one row per document or vector.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from churnlab.llm.simhash import simhash_groups
 from churnlab.llm.stratified_shards import interleaved_shards
 from churnlab.llm.token_counts import add_token_counts
 from churnlab.llm.token_store import read_documents, write_tokens
-from churnlab.session import work_dir
+from churnlab.session import shared_dir, work_dir
 from churnlab.sources.panel import read_table
+from churnlab.sources.sinks import is_complete
 
-PSEUDONYM_KEY = "corpus-2021"
 SHARDS = 16
 TOKEN_LIMIT = 1024
 KEEP_SCORE = 0.3
@@ -48,9 +49,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind the pseudonyms: the environment variable PSEUDONYM_KEY,
+    or else one drawn at random when it is first needed and kept in the shared
+    folder, so that later runs there link the same values."""
+    if given := os.environ.get("PSEUDONYM_KEY"):
+        return given
+    path = f"{shared_dir(spark)}/pseudonym-key"
+    if not is_complete(spark, path):
+        drawn = spark.createDataFrame([(secrets.token_hex(32),)], "value string")
+        drawn.coalesce(1).write.mode("append").text(path)
+    # Should two jobs have drawn one at once, both take the same.
+    return spark.read.text(path).agg(F.min("value")).first()[0]
+
+
 def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
-    return pseudonymize(documents(spark, data_dir), PSEUDONYM_KEY).withColumn("n_chars", F.length("text").cast("bigint"))
+    return pseudonymize(documents(spark, data_dir), pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ NATIONAL_DIGITS = {
     r"\d{3}": (7, 12),
 }
 
+# Country codes have one digit, two, or else three.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+
 
 def _international() -> str:
     """Pattern of a phone number with its country code.
@@ -256,8 +259,9 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the national number is permuted."""
-    land = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code stays; the national number is permuted, so it has the
+    same pseudonym with and without the code."""
+    land = F.regexp_extract(value, rf"^\+(?:{COUNTRY_CODE})(?=(?:\D{{0,4}}\d){{4}})", 0)
     rest = F.substring(value, F.length(land) + 1, F.length(value))
     return F.concat(land, _refill(rest, permute_digits(_digits(rest), key, "phone")))
 

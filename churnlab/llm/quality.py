@@ -204,8 +204,8 @@ def train_quality_model(
     """Learn word vectors from all ``docs``, and fit the network on at most
     ``rows`` labelled texts, chosen by a hash of their ids.
 
-    Rows of ``labels`` with a NULL id or label are ignored.  At least one
-    labelled text is needed."""
+    Rows of ``labels`` with a NULL id or label are ignored.  Without a labelled
+    text nothing is learned, and every text scores one half."""
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -223,7 +223,9 @@ def train_quality_model(
 
     found = sample.mapInArrow(run, "label int, pooled array<double>").toArrow()
     if not found.num_rows:
-        raise ValueError("no labelled texts to train on")
+        width = len(pool("", table))
+        silent = [np.zeros(shape) for shape in ((width, 1), 1, (1, 1), 1)]
+        return QualityModel(table, np.zeros(width), np.ones(width), silent)
     found = found.combine_chunks()
     pooled = np.array(found["pooled"].to_pylist())
     labelled = found["label"].to_numpy()

@@ -1,7 +1,7 @@
 """Token ids of a corpus in searchable compressed files.
 
-Documents are stored in ascending order of their ids.  Every file holds one
-shard: the documents' ids and lengths, and all their tokens as a wavelet
+Documents are stored in ascending order of their ids.  They are kept in
+shards, each a row of a file: the documents' ids and lengths, and all their tokens as a wavelet
 matrix, which gives single tokens, counts and occurrences of a token without
 unpacking the rest.  Spark writes and reads the files, so they can lie in any
 store that it reaches.
@@ -9,13 +9,16 @@ store that it reaches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from churnlab.llm.grouped import batches_of
 from churnlab.llm.wavelet import WaveletMatrix
 from churnlab.llm.word_ids import word_tokenizer
 from churnlab.session import default_parallelism, materialize
@@ -24,12 +27,13 @@ from churnlab.session import default_parallelism, materialize
 SHARD_TOKENS = 1 << 20
 # Texts that are tokenized together in a task.
 TEXTS = 512
-LEVELS = 16
+# Bytes of a row group: what is read at once to find a shard.
+ROW_GROUP = 32 << 20
 # Words whose ids a task keeps, about 250 MB.
 KNOWN_WORDS = 1_000_000
 SHARD_SCHEMA = (
     "section int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, "
-    "planes binary, ones binary"
+    "levels int, planes binary, ones binary"
 )
 
 
@@ -41,7 +45,8 @@ def write_tokens(
     Every document ends with ``end_id``; a NULL or empty text has that token
     alone.  Rows with a NULL id come first, and rows that repeat an id stay
     next to each other.  Sections are ranges of ids, numbered in order, and
-    shards are numbered within their section.  Token ids must be below 65,536.
+    shards are numbered within their section.  A file holds all shards of a
+    section, each with as many bit-planes as its largest id needs.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,10 +61,11 @@ def write_tokens(
 
         def close() -> pa.RecordBatch:
             values = np.frombuffer(b"".join(tokens), np.uint32)
-            planes, ones = WaveletMatrix.build(values, LEVELS).to_bytes()
+            levels = max(1, int(values.max()).bit_length())
+            planes, ones = WaveletMatrix.build(values, levels).to_bytes()
             row = {
                 "section": section, "shard": shard, "doc_ids": ids, "lengths": [len(t) // 4 for t in tokens],
-                "n_tokens": len(values), "planes": planes, "ones": ones,
+                "n_tokens": len(values), "levels": levels, "planes": planes, "ones": ones,
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
@@ -79,13 +85,14 @@ def write_tokens(
     schema = pa.schema(
         [
             ("section", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-            ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("planes", pa.binary()), ("ones", pa.binary()),
+            ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("levels", pa.int32()),
+            ("planes", pa.binary()), ("ones", pa.binary()),
         ]
     )
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_col)
     ordered = texts.repartitionByRange(2 * default_parallelism(docs.sparkSession), "id").sortWithinPartitions("id")
     shards = ordered.mapInArrow(run, SHARD_SCHEMA)
-    shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
+    shards.write.option("parquet.block.size", ROW_GROUP).option("compression", "zstd").parquet(path)
     return path
 
 
@@ -115,8 +122,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                section, shard, docs, lengths, size, planes, ones = [c[row].as_py() for c in batch.columns]
-                ids = WaveletMatrix.from_bytes(size, LEVELS, planes, ones).values().astype(np.uint32)
+                section, shard, docs, lengths, size, levels, planes, ones = [c[row].as_py() for c in batch.columns]
+                ids = WaveletMatrix.from_bytes(size, levels, planes, ones).values().astype(np.uint32)
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
                 for at in range(0, len(docs), TEXTS):
@@ -142,18 +149,56 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
-    """Occurrences of one token in every shard, read from the bit-planes."""
+def _search(
+    spark: SparkSession,
+    path: str,
+    look: Callable[[WaveletMatrix, dict], Iterable[tuple]],
+    schema: str,
+    shards: Column | None = None,
+) -> DataFrame:
+    """What ``look`` finds in the matrix and the other fields of each shard."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                section, shard, size, planes, ones = [c[row].as_py() for c in batch.columns]
-                n = WaveletMatrix.from_bytes(size, LEVELS, planes, ones).count(token)
-                yield pa.RecordBatch.from_pylist([{"section": section, "shard": shard, "n": n}], counts)
+                shard = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+                matrix = WaveletMatrix.from_bytes(shard["n_tokens"], shard["levels"], shard["planes"], shard["ones"])
+                yield from batches_of(look(matrix, shard), fields)
 
-    counts = pa.schema([("section", pa.int32()), ("shard", pa.int32()), ("n", pa.int64())])
-    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    return shards.select("section", "shard", "n_tokens", "planes", "ones").mapInArrow(
-        run, "section int, shard int, n bigint"
+    stored = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    return (stored if shards is None else stored.where(shards)).mapInArrow(run, schema)
+
+
+def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Occurrences of one token in every shard, read from the bit-planes."""
+    return _search(
+        spark, path, lambda matrix, shard: [(shard["section"], shard["shard"], matrix.count(token))],
+        "section int, shard int, n bigint",
     )
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of a token: the ``doc_id`` and the ``position`` in that
+    document, from 0.  Only the occurrences are unpacked."""
+
+    def look(matrix: WaveletMatrix, shard: dict) -> Iterator[tuple]:
+        ends = np.cumsum(shard["lengths"])
+        for nth in range(matrix.count(token)):
+            at = matrix.find(token, nth)
+            doc = int(np.searchsorted(ends, at, side="right"))
+            yield shard["doc_ids"][doc], at - int(ends[doc]) + shard["lengths"][doc]
+
+    return _search(spark, path, look, "doc_id bigint, position bigint")
+
+
+def token_at(spark: SparkSession, path: str, doc_id: int, position: int) -> DataFrame:
+    """The ``token`` at a position of a document; no row if it is shorter."""
+
+    def look(matrix: WaveletMatrix, shard: dict) -> Iterator[tuple]:
+        starts = np.cumsum(shard["lengths"]) - shard["lengths"]
+        for doc, start, length in zip(shard["doc_ids"], starts, shard["lengths"]):
+            if doc == doc_id and position < length:
+                yield (matrix.access(int(start) + position),)
+
+    return _search(spark, path, look, "token bigint", F.array_contains("doc_ids", doc_id))

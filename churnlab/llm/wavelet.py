@@ -29,6 +29,8 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, levels: int) -> WaveletMatrix:
         width = -(-len(values) // BLOCK) * BLOCK // 8
         planes = np.zeros((levels, width), np.uint8)
+        if len(values) and int(values.max()) >> levels:
+            raise ValueError(f"{values.max()} does not fit into {levels} bits")
         current = values.astype(np.uint16 if levels <= 16 else np.uint32)
         for level in range(levels):
             bit = (current & current.dtype.type(1 << (levels - 1 - level))) != 0
@@ -86,6 +88,8 @@ class WaveletMatrix:
 
     def count(self, value: int, start: int = 0, stop: int | None = None) -> int:
         """Occurrences of ``value`` in [start, stop)."""
+        if value >> len(self.planes):
+            return 0
         low, high = self._range(value, start, self.size if stop is None else stop)
         return high - low
 

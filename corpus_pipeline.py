@@ -46,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    replaced = pseudonymize(docs, jobs.PSEUDONYM_KEY)
+    replaced = pseudonymize(docs, jobs.pseudonym_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 

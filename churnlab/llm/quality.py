@@ -40,28 +40,14 @@ TRAINING_ROWS = 8000
 PARTS = 64
 # Most words of a text that are pooled in one step.
 STRETCH = 1 << 15
-# Words kept at most by a worker, about 25 MB.
-KNOWN_WORDS = 200_000
 
 _words = re.compile(r"\w+|[^\w\s]+").findall
 
 
-class _WordRows(dict):
-    """Row of the vector table for every word, computed once."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        row = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % VECTORS
-        return row
-
-
-_ROWS = _WordRows()
-
-
 def word_rows(text: str | None) -> np.ndarray:
     """Table rows of the words and punctuation runs of a text, in order."""
-    return np.array([_ROWS[word] for word in _words(text or "")], np.int64)
+    hashes = [zlib.crc32(word.encode("utf-8", "surrogatepass")) for word in _words(text or "")]
+    return np.array(hashes, np.int64) % VECTORS
 
 
 def random_vectors(seed: int = 3) -> np.ndarray:
@@ -102,13 +88,15 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                 rows = word_rows(text.as_py())
                 for at in range(0, len(rows), STRETCH):
                     part = rows[at : at + STRETCH]
-                    around = np.zeros((len(part), DIMENSIONS), np.float32)
+                    vectors = base[part]
+                    around = np.zeros_like(vectors)
                     for gap in range(1, WINDOW + 1):
-                        around[:-gap] += base[part[gap:]]
-                        around[gap:] += base[part[:-gap]]
+                        around[:-gap] += vectors[gap:]
+                        around[gap:] += vectors[:-gap]
                     order = np.argsort(part, kind="stable")
-                    used, first = np.unique(part[order], return_index=True)
-                    context[used] += np.add.reduceat(around[order], first).astype(np.int64)
+                    ordered = part[order]
+                    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+                    context[ordered[first]] += np.add.reduceat(around[order], first).astype(np.int64)
         yield tables({i: part for i, part in enumerate(np.split(context, PARTS)) if part.any()})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,18 +41,6 @@ def write_table(
     return path
 
 
-def read_csv_snapshots(
-    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", header: bool = True, schema=None
-) -> DataFrame:
-    """Read CSV, gzipped CSV or TSV snapshots; an empty field is missing.
-
-    Pass an explicit schema in production; without one the types are
-    inferred, which costs an extra pass."""
-    r = spark.read.option("header", header).option("sep", sep).option("nullValue", "")
-    r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
-    return r.csv(paths if isinstance(paths, str) else list(paths))
-
-
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small lookup table from literal rows."""
     return spark.createDataFrame(list(rows), schema)

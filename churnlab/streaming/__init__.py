@@ -1,9 +1,5 @@
-"""Incremental intake of new monthly files (see :mod:`churnlab.streaming.intake`).
+"""Deliveries taken in as a stream (:mod:`churnlab.streaming.panel_store`).
 
 Churn is the absence of a row, so labels and history are recomputed from
 the panel store in batch; only the arrival of monthly files is a stream.
 """
-
-from churnlab.streaming.intake import intake_months
-
-__all__ = ["intake_months"]

@@ -5,32 +5,25 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
-import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from churnlab.operators.relational import append_snapshots
 from churnlab.sources.panel import clean_panel, validate_panel
-from churnlab.sources.sinks import append_scores, read_csv_snapshots, write_id_list, write_table
+from churnlab.sources.sinks import append_scores, write_id_list, write_table
 
 SCHEMA = "numero_de_cliente long, foto_mes int, ctrx_quarter int, mcuentas_saldo double"
 ROWS = [(1, 202101, 5, 10.5), (1, 202102, None, -3.25), (2, 202101, 0, None)]
 
 
-def test_gzipped_csv_and_tsv_round_trip(spark, tmp_path):
+def test_written_tables_are_read_back(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    csv_dir = str(tmp_path / "csv")
-    write_table(df, csv_dir, fmt="csv", compression="gzip")
-    assert any(f.endswith(".gz") for f in os.listdir(csv_dir))
-    back = read_csv_snapshots(spark, csv_dir, schema=SCHEMA)
-    assert sorted(back.collect()) == sorted(df.collect())
-    tsv = tmp_path / "month.tsv.gz"
-    with gzip.open(tsv, "wt") as fh:
-        fh.write("numero_de_cliente\tfoto_mes\tctrx_quarter\tmcuentas_saldo\n")
-        fh.write("3\t202103\t\t1.5\n")
-    got = read_csv_snapshots(spark, str(tsv), sep="\t", schema=SCHEMA).collect()
-    assert [tuple(r) for r in got] == [(3, 202103, None, 1.5)]
+    for name, options in (("csv", {"compression": "gzip"}), ("tsv", {"sep": "\t"})):
+        path = write_table(df, str(tmp_path / name), fmt="csv", **options)
+        assert any(f.endswith(".gz") for f in os.listdir(path)) == (name == "csv")
+        back = spark.read.schema(SCHEMA).csv(path, header=True, sep=options.get("sep", ","))
+        assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_append_months_and_validate_keys(spark):

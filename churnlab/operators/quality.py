@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.functions.scalar import period_ordinal
 from churnlab.operators.ordering import (
     broadcast_if_small,
     exact_quantiles,
@@ -53,6 +54,55 @@ def nullify_broken_columns(panel: DataFrame, cols: Sequence[str], spec: PanelSpe
     return j.select(*out)
 
 
+def interpolate_broken_columns(
+    panel: DataFrame, cols: Sequence[str], spec: PanelSpec = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """Estimate the cells of broken (period, column) pairs from the months around.
+
+    A cell becomes the mean of the entity's values one month before and one month
+    after, or the only known one of them, or NULL.  Values of broken pairs never
+    count.  Returns the estimated cells (key, ``column``, ``previous_value``,
+    ``next_value`` and ``value``) and the panel with them in place, where
+    repaired columns are doubles.  All estimates share one window per entity."""
+    # At most one entry per month and column.
+    broken: dict[str, list[int]] = {}
+    for row in broken_columns(panel, cols, spec).collect():
+        broken.setdefault(row["column"], []).append(row[spec.period])
+    window = Window.partitionBy(spec.entity).orderBy(spec.period)
+    month = period_ordinal(spec.period)
+    estimates = {}
+    for c, periods in broken.items():
+        sound = F.when(~F.col(spec.period).isin(periods), F.col(c).cast("double"))
+        before = F.when(F.lag(month).over(window) == month - 1, F.lag(sound).over(window))
+        after = F.when(F.lead(month).over(window) == month + 1, F.lead(sound).over(window))
+        estimates[f"__e_{c}"] = F.struct(before.alias("previous_value"), after.alias("next_value"))
+    staged = panel.withColumns(estimates) if estimates else panel
+
+    def value(c: str) -> Column:
+        before, after = F.col(f"__e_{c}.previous_value"), F.col(f"__e_{c}.next_value")
+        return F.coalesce((before + after) / 2, before, after)
+
+    cells = [
+        F.when(
+            F.col(spec.period).isin(periods),
+            F.struct(
+                F.lit(c).alias("column"),
+                F.col(f"__e_{c}.previous_value"),
+                F.col(f"__e_{c}.next_value"),
+                value(c).alias("value"),
+            ),
+        )
+        for c, periods in broken.items()
+    ]
+    none = F.lit(None).cast("struct<column:string,previous_value:double,next_value:double,value:double>")
+    found = staged.select(*spec.key, F.inline(F.filter(F.array(none, *cells), lambda cell: cell.isNotNull())))
+    repaired = {
+        c: F.when(F.col(spec.period).isin(periods), value(c)).otherwise(F.col(c).cast("double")).alias(c)
+        for c, periods in broken.items()
+    }
+    return found, staged.select(*[repaired.get(c, F.col(c)) for c in panel.columns])
+
+
 def impute_constant(df: DataFrame, cols: Sequence[str], value: int | float = -999) -> DataFrame:
     """Replace NULL by a sentinel below the data range."""
     return df.fillna(value, subset=list(cols))

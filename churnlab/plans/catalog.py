@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "wide_history_matrix": feature_jobs.wide_feature_matrix,
     "sql_feature_table": feature_jobs.sql_window_features,
     "broken_columns": quality_jobs.broken_month_columns,
+    "interpolate_broken_months": quality_jobs.interpolated_broken_months,
     "impute_sentinel": quality_jobs.card_date_sentinels,
     "impute_statistic": quality_jobs.training_fill_values,
     "null_rate_drift": quality_jobs.null_share_drift,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import quality as Q
 from churnlab.plans import common as C
+from churnlab.session import work_dir
 from churnlab.sources.panel import numeric_columns, read_table
+from churnlab.sources.sinks import write_table
 from churnlab.spec import DEFAULT
 
 S = DEFAULT
@@ -37,6 +39,15 @@ def broken_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.broken_columns(p, cols)
 
 
+def interpolated_broken_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for every cell of a broken month and column; also writes the
+    whole panel with them in place."""
+    p, cols = _panel_all(spark, data_dir)
+    cells, repaired = Q.interpolate_broken_columns(p, cols)
+    write_table(repaired, work_dir(spark, "interpolated-panel"))
+    return cells
+
+
 def card_date_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date-like card columns with NULL replaced by -999."""
     p = C.panel(spark, data_dir, columns=CARD_DATES)

@@ -18,6 +18,7 @@ from churnlab.operators.ordering import (
     broadcast_if_small,
     exact_quantiles,
     join_null_safe,
+    prefix_sums,
     value_ranks,
     with_scalars,
 )
@@ -417,3 +418,27 @@ def signed_rank(panel: DataFrame, col: str, spec: PanelSpec = DEFAULT, name: str
     val = F.when(F.col(col).isNull(), F.lit(None)).when(F.col("__sg") == 0, F.lit(0.0)).otherwise(F.col("__r"))
     return j.withColumn(name, val.cast("double")).drop("__sg", "__a", "__r")
 
+
+def class_separation(rows: DataFrame, cols: Sequence[str], high: str, low: str, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """Per column and period, the chance that a row of class ``high`` has a larger
+    value than a row of class ``low``; equal values count one half.
+
+    ``high`` and ``low`` are boolean columns of ``rows``.  The result has
+    ``column``, the period, ``n_high`` and ``n_low`` (rows with a value) and
+    ``auc``, NULL where a class has none.  Counting each value once per class
+    before sorting keeps constant and mostly zero columns small."""
+    values = rows.select(spec.period, high, low, *[F.col(c).cast("double").alias(c) for c in cols])
+    long = values.unpivot([spec.period, high, low], list(cols), "column", "value")
+    by = ["column", spec.period]
+    # NULLs keep a count of zero, so that a column without values stays in the result.
+    known = F.col("value").isNotNull()
+    counts = long.groupBy(*by, "value").agg(
+        F.count_if(known & F.col(high)).alias("n_high"), F.count_if(known & F.col(low)).alias("n_low")
+    )
+    ranked = prefix_sums(counts, by, [F.col("value").asc_nulls_first()], sums={"low": F.col("n_low")})
+    wins = F.col("n_high") * (F.col("cum_low") - F.col("n_low") / 2)
+    totals = ranked.groupBy(*by).agg(
+        F.sum("n_high").alias("n_high"), F.sum("n_low").alias("n_low"), F.sum(wins).alias("wins")
+    )
+    pairs = F.col("n_high").cast("double") * F.col("n_low")
+    return totals.select(*by, "n_high", "n_low", F.when(pairs > 0, F.col("wins") / pairs).alias("auc"))

@@ -139,4 +139,6 @@ JOBS: dict[str, Job] = {
     "churner_segment_histories": forest_segment_jobs.churner_segment_histories,
     "leaf_proximity_threshold": forest_segment_jobs.churner_similarity_graph,
     "kmeans_segments_fixed": forest_segment_jobs.month_segments,
+    "churn_signal_by_month": quality_jobs.monthly_churn_signal,
+    "calibrated_contact_list": scoring_jobs.calibrated_contacts,
 }

@@ -10,7 +10,7 @@ from churnlab.plans import common as C
 from churnlab.session import work_dir
 from churnlab.sources.panel import numeric_columns, read_table
 from churnlab.sources.sinks import write_table
-from churnlab.spec import DEFAULT
+from churnlab.spec import BAJA1, BAJA2, CONTINUA, DEFAULT
 
 S = DEFAULT
 KEY = [S.entity, S.period]
@@ -112,3 +112,21 @@ def signed_money_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in cols:
         p = Q.signed_rank(p, c)
     return p.select(*KEY, "mcuentas_saldo_srank", "mrentabilidad_srank")
+
+
+def monthly_churn_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column alone tells leavers from stayers in every month.
+
+    ``auc`` is 0.5 for a column that says nothing; leavers have higher values
+    above it and lower ones below.  A predictor that fades, turns round or was
+    delivered broken shows as a jump between months."""
+    p = C.labelled_panel(spark, data_dir)
+    cols = numeric_columns(p)
+    classes = {"leaves": F.col(S.label).isin(BAJA1, BAJA2), "stays": F.col(S.label) == CONTINUA}
+    labelled = p.where(F.col(S.label).isNotNull()).withColumns(classes)
+    # A month has stayers once the two months after it have arrived.
+    months = C.labels(spark, data_dir).where(F.col(S.label) == CONTINUA).select(S.period).distinct()
+    signal = Q.class_separation(labelled, cols, "leaves", "stays")
+    return signal.join(F.broadcast(months), S.period, "left_semi").select(
+        "column", S.period, F.col("n_high").alias("n_churn"), F.col("n_low").alias("n_stay"), "auc"
+    )

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import evaluation as E
 from churnlab.operators import relational as R
+from churnlab.operators.calibration import calibrated
+from churnlab.operators.labels import binary_target
 from churnlab.operators.sampling import repeated_splits, stratified_folds
 from churnlab.plans import common as C
 from churnlab.sources.sinks import write_flags, write_id_list
-from churnlab.session import work_dir
-from churnlab.spec import BREAK_EVEN, DEFAULT
+from churnlab.session import materialize, work_dir
+from churnlab.spec import BREAK_EVEN, DEFAULT, PAYOFF_HIT, PAYOFF_MISS
 
 S = DEFAULT
 G = C.GROUP
@@ -199,3 +201,27 @@ def holdout_winner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.join(train, "split", "inner").groupBy("winner_test", "winner_train").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def calibrated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored in 202109 with a true probability of BAJA+2, what a
+    contact is expected to bring, and whether it pays.
+
+    The probabilities are learned per recipe from the outcome of 202107, so the
+    length of a list follows from the payoff.  Also writes the contacted ids of
+    each recipe as a file without header."""
+    past, future = (
+        C.recipe_means(spark, data_dir, month).select("recipe", S.entity, F.round("prob", 12).alias("score"))
+        for month in (C.LABELLED_MONTH, C.FUTURE_MONTH)
+    )
+    outcome = C.labels(spark, data_dir, C.LABELLED_MONTH).select(S.entity, binary_target(S.label).alias("target"))
+    prob = F.col("prob")
+    contacts = calibrated(past.join(outcome, S.entity), future, "recipe").withColumn("prob", F.round(prob, 12)).select(
+        "recipe", S.entity, "score", "prob",
+        F.round(PAYOFF_HIT * prob + PAYOFF_MISS * (1 - prob), 2).alias("expected_gain"),
+        (prob > BREAK_EVEN).cast("int").alias("contact"),
+    )
+    contacts = materialize(contacts, "calibrated-contacts")
+    ids = contacts.where(F.col("contact") == 1).select("recipe", F.col(S.entity).cast("string"))
+    ids.repartition("recipe").write.partitionBy("recipe").text(work_dir(spark, "calibrated-contact-ids"))
+    return contacts

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.plans import (
     delivery_jobs,
+    elimination_jobs,
     feature_jobs,
     forest_segment_jobs,
     model_jobs,
+    month_jobs,
     panel_jobs,
     quality_jobs,
     recipe_jobs,
@@ -141,4 +143,7 @@ JOBS: dict[str, Job] = {
     "kmeans_segments_fixed": forest_segment_jobs.month_segments,
     "churn_signal_by_month": quality_jobs.monthly_churn_signal,
     "calibrated_contact_list": scoring_jobs.calibrated_contacts,
+    "history_features_on_arrival": delivery_jobs.features_on_arrival,
+    "tree_search_by_elimination": elimination_jobs.tree_search,
+    "month_left_out_validation": month_jobs.month_left_out,
 }

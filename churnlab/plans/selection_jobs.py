@@ -80,7 +80,7 @@ def holdout_gain(frame: DataFrame, splits: DataFrame, split: int, estimator, min
     return float(g or 0) / TEST_SHARE
 
 
-def _trial_log_path(spark: SparkSession, name: str, data_dir: str, **config) -> str:
+def trial_log_path(spark: SparkSession, name: str, data_dir: str, **config) -> str:
     base = shared_dir(spark)
     return f"{base}/trial-logs/{name}-{M.config_key(data=data_fingerprint(spark, data_dir), **config)}"
 
@@ -187,7 +187,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str, batch: int = 8) -> Data
     only the trials missing from the log.  Returns the log summarised per
     parameter set, best first."""
     frame, _ = month_frame(spark, data_dir)
-    log_path = _trial_log_path(spark, "tree-grid", data_dir, params=R.TRIAL_PARAMS)
+    log_path = trial_log_path(spark, "tree-grid", data_dir, params=R.TRIAL_PARAMS)
     splits = split_keys(frame, max(TREE_GRID_SEEDS), "grid")
     p = frame.agg(F.avg("target").alias("p")).first()["p"] or 0.0
     root_var = p * (1 - p)
@@ -264,7 +264,7 @@ def hyperparameter_search(
     recipe = replace(RJ.LAGS, train_months=tuple(C.MODEL_TRAIN_MONTHS), score_month=C.LABELLED_MONTH, canaries=0)
     data, scoring, _ = RJ.prepared(spark, data_dir, recipe, label=True)
     scoring = checkpoint(scoring.withColumn("gain", row_gain(S.label)))
-    log_path = _trial_log_path(spark, "boost-search", data_dir, budget=budget, n_random=n_random, seeds=seeds, width=width)
+    log_path = trial_log_path(spark, "boost-search", data_dir, budget=budget, n_random=n_random, seeds=seeds, width=width)
     log = read_trial_log(spark, log_path, SEARCH_LOG_SCHEMA)
     logged = {r["trial"]: r.asDict() for r in log.collect()}
     for trial in range(1, budget + 1):

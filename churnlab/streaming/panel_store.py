@@ -62,13 +62,18 @@ def take_in(
     parse: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     spec: PanelSpec = DEFAULT,
+    update: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Merge everything new in ``stream`` into ``store`` and return the panel.
 
     ``base`` is the panel before the first delivery and ``parse`` turns a batch
     of the stream into rows with the columns of ``base`` and their origin.  The
     lines of a file must arrive in one batch.  ``checkpoint`` remembers what was
-    read, so a restarted job goes on with the files that are left."""
+    read, so a restarted job goes on with the files that are left.
+
+    ``update`` keeps tables that follow from the panel: after each delivery it gets
+    the new panel and the first month that changed.  A delivery counts as read
+    only after it, so a job stopped in between repeats both."""
     spark = base.sparkSession
     start = base.select("*", *[F.lit(None).cast(t).alias(c) for c, t in ORIGIN.items()])
     if read_panel(spark, store, start.schema, spec) is None:
@@ -81,6 +86,9 @@ def take_in(
         panel = read_panel(new.sparkSession, store, start.schema, spec)
         touched = panel.join(F.broadcast(months), spec.period, "left_semi")
         write_version(newest_rows(touched.unionByName(new), spec), store, spec)
+        first = months.agg(F.min(spec.period)).first()[0]
+        if update and first is not None:
+            update(read_panel(new.sparkSession, store, start.schema, spec), first)
 
     query = (
         stream.writeStream.foreachBatch(merge)

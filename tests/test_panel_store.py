@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from churnlab.sources.delivered import parse_lines, unusable
-from churnlab.streaming.panel_store import take_in
+from churnlab.streaming.history_store import history_features, update_features
+from churnlab.streaming.panel_store import read_panel, take_in
 
 LINES = "file_id bigint, file_name string, received timestamp_ntz, line_no int, line string"
 FIELDS = {"numero_de_cliente": "bigint", "foto_mes": "int", "mpayroll": "double"}
@@ -43,3 +44,25 @@ def test_late_files_restarts_and_bad_lines(spark, tmp_path):
 
     bad = unusable(spark.createDataFrame(newer + older, LINES), FIELDS).collect()
     assert {(r.file_id, r.line_no, r.column, r.value) for r in bad} == {(7, 4, None, "202110,5"), (8, 3, "mpayroll", "n/a")}
+
+
+def test_features_follow_late_corrections(spark, tmp_path):
+    months = [202106, 202107, 202108, 202109]
+    base = spark.createDataFrame([(e, m, float(e * m % 97)) for e in (1, 2) for m in months], "numero_de_cliente bigint, foto_mes int, mpayroll double")
+    incoming, store, kept, seen = (str(tmp_path / n) for n in ("incoming", "store", "features", "seen"))
+    firsts = []
+
+    def update(panel, first):
+        firsts.append(first)
+        update_features(panel, first, ["mpayroll"], kept)
+
+    # The second delivery corrects an earlier month, the third run brings nothing.
+    for lines in (delivery(7, 9, ["202110,50,1"]), delivery(8, 10, ["202108,1,1", "202110,2,2"]), None):
+        if lines:
+            spark.createDataFrame(lines, LINES).coalesce(1).write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(LINES).parquet(incoming)
+        panel = take_in(stream, store, base, lambda b: parse_lines(b, FIELDS), seen, update=update)
+        anew = history_features(panel, ["mpayroll"])
+        stored = read_panel(spark, kept, anew.schema)
+        assert sorted(stored.collect()) == sorted(anew.where(f"foto_mes >= {min(firsts)}").collect(), key=tuple)
+    assert firsts == [202110, 202108]

@@ -74,7 +74,7 @@ def test_a_month_left_out_has_no_influence(spark, planted_dir):
         found = month_jobs.out_of_month_scores(M.assemble(data, cols, keep=["numero_de_cliente", "foto_mes", "target"]), 202107, 3)
         return {tuple(r[:3]): r.prob for r in found.collect()}
 
-    changed = rows.withColumn("ctrx_quarter", F.when(F.col("foto_mes") != 202010, F.col("ctrx_quarter")))
+    changed = rows.withColumn("ctrx_quarter", F.when(F.col("foto_mes") != 202011, F.col("ctrx_quarter")))
     before, after = scores(rows), scores(changed.where("foto_mes <> 202107").union(rows.where("foto_mes = 202107")))
     assert {(h, m) for h, _, m in before} == {(h, m) for h in (0, 202010, 202011) for m in (h, 202107) if m}
     assert all(0 <= p <= 1 for p in before.values())

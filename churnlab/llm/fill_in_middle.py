@@ -1,20 +1,21 @@
-"""Fill-in-the-middle texts, assembled from sorted pieces.
+"""Fill-in-the-middle texts, assembled from pieces.
 
 A document is cut at word ends into prefix, middle and suffix, and the middle
 is moved to the end, with a marker before each part.  A model trained on such
 texts learns to write what belongs between two given parts.
 
 Texts travel as pieces of bounded size, keyed by document and place in the
-output.  Spark's sort puts the pieces of a document in order, so they can be
-written, or fed to a running digest, one after the other.  The original comes
-back in the same way: a marker tells which part follows, and sorting by part
-and place restores the text.
+output.  The pieces of a document leave the task that cuts it one after the
+other, so they can be written, or fed to a running digest, where they are: no
+text is shuffled.  The original comes back in the same way: a marker tells which
+part follows, and the pieces of a document are put in the order of its parts.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ def middle_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(cut(batches), to_arrow_schema(schema), -1)
 
-    return rows.mapInArrow(run, schema).repartition("row_id").sortWithinPartitions("row_id", "position")
+    return rows.mapInArrow(run, schema)
 
 
 def original_pieces(pieces: DataFrame) -> DataFrame:
@@ -114,30 +115,36 @@ def original_pieces(pieces: DataFrame) -> DataFrame:
     :func:`middle_pieces` alone.
 
     The last piece of every document is empty and has the digest of the changed
-    text in ``output_sha256``."""
+    text in ``output_sha256``.  A task holds the pieces of one document at a time."""
     schema = StructType([*pieces.schema, *StructType.fromDDL("output_sha256 string")])
 
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        last: tuple | None = None
+        last: list | None = None
+        held: list[tuple[int, bytes]] = []
+
+        def original() -> Iterator[tuple]:
+            for position, piece in sorted(held, key=itemgetter(0)):
+                yield *last, position, piece, None
+            yield *last, len(PLACES) << 60, b"", digest.hexdigest()
+
         for batch in text_slices(batches, 7):
             for *facts, position, piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if last != facts:
                     if last:
-                        yield *last, len(PLACES) << 60, b"", digest.hexdigest()
-                    last, digest, place = facts, hashlib.sha256(), 0
+                        yield from original()
+                    last, held, digest, place = facts, [], hashlib.sha256(), 0
                 digest.update(piece)
                 # A text that holds markers of its own is plain.
                 if facts[3] != "plain" and piece[:3] in PLACES:
                     place, piece = PLACES[piece[:3]], piece[3:]
-                yield *facts, (place << 60) + position, piece, None
+                held.append(((place << 60) + position, piece))
         if last:
-            yield *last, len(PLACES) << 60, b"", digest.hexdigest()
+            yield from original()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(restore(batches), to_arrow_schema(schema), -2)
 
-    # The pieces of a document are in one partition already.
-    return pieces.mapInArrow(run, schema).sortWithinPartitions("row_id", "position")
+    return pieces.mapInArrow(run, schema)
 
 
 def round_trip_digests(pieces: DataFrame) -> DataFrame:

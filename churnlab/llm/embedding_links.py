@@ -1,17 +1,20 @@
 """Near-duplicate embeddings: exact cosine links by a subspace join.
 
 Unit vectors with cosine t or more lie within squared distance 2 - 2t.  The
-vectors are rotated and split into blocks of few dimensions.  The squared
-distance is the sum over the blocks, so a linked pair keeps within its
-proportional share of it in one block at least.  Each block is therefore
-range-joined on its own: vectors are dealt into strips along the block's
-first coordinate, each at least as wide as the block's reach, and a vector
-meets its own strip and those that its reach touches.  Pairs within the
-block's share are candidates, and only they are verified with the whole
-vectors.  A pair that several blocks find counts in the first of them alone.
+vectors are rotated and split into subspaces.  The squared distance is the sum
+over the subspaces, so a linked pair keeps within its proportional share of it
+in one subspace at least.  Pairs within that share are candidates, and only they
+are verified with the whole vectors.  A pair that several subspaces find counts
+in the first of them alone.
+
+Vectors are dealt into tiles of bounded size, and each pair of tiles meets in one
+task, which joins them in every subspace.  So a vector travels once for each tile,
+not once for each subspace and part of it as well.  Directions spread over many
+dimensions cannot be told apart by a few coordinates, so no pair of tiles can be
+left out, and the comparisons grow with the square of the number of vectors.
 
 The rotation is a Hadamard transform with random signs.  It spreads every
-vector evenly over the blocks and consists of sums, so a vector has the same
+vector evenly over the subspaces and consists of sums, so a vector has the same
 coordinates to the last bit in whatever task it is rotated.
 """
 
@@ -26,12 +29,13 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components, forest
 from churnlab.llm.grouped import consecutive_groups
-from churnlab.session import default_parallelism, materialize
+from churnlab.session import materialize
 
-BLOCK = 8
-# Most vectors of a tile, and most that it is compared with in one task.
-TILE, GUESTS = 4096, 65_536
-# Widens the reach of blocks beyond rounding errors; links are checked exactly.
+SUBSPACES = 2
+# Most vectors of a tile on average.  Fewer vectors are dealt into up to
+# SPREAD tiles of at least SMALL, so that several tasks share the work.
+TILE, SMALL, SPREAD = 32_768, 4096, 8
+# Widens the share of a subspace beyond rounding errors; links are checked exactly.
 SLACK = 1e-6
 
 
@@ -66,24 +70,29 @@ def unit_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out[valid], valid
 
 
-def _unit_vectors(vectors: DataFrame, width: int, reach: float) -> DataFrame:
-    """Every valid vector as a unit vector of doubles, with its strip in each
-    block.  Strips are ``reach`` wide."""
+def _unit_vectors(vectors: DataFrame, width: int) -> DataFrame:
+    """Every valid vector as a unit vector of doubles."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, valid = unit_rows(batch.column("vector"), width)
-            strips = np.floor(rotate(units)[:, ::BLOCK] / reach).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(valid)),
-                    pa.array(list(strips), pa.list_(pa.int32())),
-                    pa.array([u.tobytes() for u in units], pa.binary()),
-                ],
-                names=["id", "strips", "unit"],
-            )
+            ids = batch.column("id").take(pa.array(valid))
+            yield pa.RecordBatch.from_arrays([ids, pa.array([u.tobytes() for u in units], pa.binary())], names=["id", "unit"])
+
+    return vectors.mapInArrow(run, "id bigint, unit binary")
 
-    return vectors.mapInArrow(run, "id bigint, strips array<int>, unit binary")
+
+def tile_pairs(units: DataFrame, tiles: int) -> DataFrame:
+    """Deal ``units`` into ``tiles`` tiles by ``id`` and bring every two of them,
+    and every tile alone, together in a ``group``.
+
+    ``role`` is 0 in the first tile of a group, 1 in the second and 2 in a tile alone."""
+    tile = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
+    dealt = units.select("id", "unit", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other"))
+    low, high = F.least("tile", "other"), F.greatest("tile", "other")
+    role = F.when(F.col("tile") == F.col("other"), 2).when(F.col("tile") < F.col("other"), 0).otherwise(1)
+    group = (high * (high + 1) / 2 + low).cast("int")
+    return dealt.select(group.alias("group"), role.alias("role"), "id", "unit")
 
 
 def _near_pairs(x: np.ndarray, y: np.ndarray, limit: float, side: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,24 +124,24 @@ def _near_pairs(x: np.ndarray, y: np.ndarray, limit: float, side: int = 512) ->
                 yield left + i, right + j
 
 
-def _links(
-    home: np.ndarray, guests: np.ndarray, block: int, limit: float, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs (home, guest) of the links that this block owns.
+def _links(home: np.ndarray, guests: np.ndarray, limit: float, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (home, guest) of the links, each once.
 
     Both arrays hold unit vectors and, after them, their rotated form."""
     width = home.shape[1] // 2
-    blocks = width // BLOCK
-    share = limit * BLOCK / width * (1 + SLACK) + SLACK
-    at = slice(width + block * BLOCK, width + (block + 1) * BLOCK)
-    for a, b in _near_pairs(home[:, at], guests[:, at], share + 1e-5):
-        linked = np.einsum("ij,ij->i", home[a, :width], guests[b, :width]) >= threshold
-        a, b = a[linked], b[linked]
-        if len(a):
-            apart = (home[a, width:] - guests[b, width:]) ** 2
-            within = apart.reshape(-1, blocks, BLOCK).sum(axis=2) <= share
-            owned = within.argmax(axis=1) == block
-            yield a[owned], b[owned]
+    size = width // SUBSPACES
+    share = limit / SUBSPACES * (1 + SLACK) + SLACK
+    for subspace in range(SUBSPACES):
+        at = slice(width + subspace * size, width + (subspace + 1) * size)
+        # Candidates are found in single precision, whose errors grow with the width.
+        for a, b in _near_pairs(home[:, at], guests[:, at], share + 1e-5 + 1e-7 * width):
+            linked = np.einsum("ij,ij->i", home[a, :width], guests[b, :width]) >= threshold
+            a, b = a[linked], b[linked]
+            if len(a):
+                apart = (home[a, width:] - guests[b, width:]) ** 2
+                within = apart.reshape(-1, SUBSPACES, size).sum(axis=2) <= share
+                owned = within.argmax(axis=1) == subspace
+                yield a[owned], b[owned]
 
 
 def cosine_links(
@@ -152,52 +161,30 @@ def cosine_links(
     spark = vectors.sparkSession
     given = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
     longest = given.agg(F.max(F.size("vector"))).first()[0] or 0
-    width = max(BLOCK, 1 << max(0, longest - 1).bit_length())
-    limit = 2 - 2 * threshold
-    reach = float(np.sqrt(limit * BLOCK / width * (1 + SLACK) + SLACK)) * (1 + SLACK)
-    units = materialize(_unit_vectors(given.where("id IS NOT NULL"), width, reach), "unit-vectors")
-    strips = units.select("id", "unit", F.posexplode("strips").alias("block", "strip"))
-
-    # A coordinate of a unit vector lies in [-1, 1], so there are at most
-    # (2 / reach + 2) strips in each block, whatever the number of vectors.
-    counted = strips.groupBy("block", "strip").agg(F.count(F.lit(1)).alias("n")).collect()
-    size = {(row.block, row.strip): row.n for row in counted}
-    plan = [(b, s, -(-n // TILE), -(-(n + size.get((b, s + 1), 0)) // GUESTS)) for (b, s), n in size.items()]
-    plan = F.broadcast(spark.createDataFrame(plan, "block int, home int, tiles bigint, parts bigint"))
-    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
-    # Each pair meets once: in the lower of its two strips, or in the lower of
-    # its two tiles within a strip.
-    home = strips.withColumn("home", F.col("strip")).join(plan, ["block", "home"]).select(
-        "block", "home", "id", "unit", F.lit(0).alias("role"), (spread % F.col("tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-    )
-    visits = strips.withColumn("home", F.explode(F.array(F.col("strip"), F.col("strip") - 1)))
-    own_tile, same_strip = spread % F.col("tiles"), F.col("home") == F.col("strip")
-    guest = visits.join(plan, ["block", "home"]).select(
-        "block", "home", "id", "unit", "parts", same_strip.alias("same"),
-        own_tile.alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(same_strip, own_tile).otherwise(F.col("tiles") - 1))).alias("tile"),
-    ).select(
-        "block", "home", "id", "unit", F.when(F.col("same") & (F.col("own") == F.col("tile")), 1).otherwise(2).alias("role"),
-        "tile", F.pmod(F.shiftright(spread, 20), F.col("parts")).alias("part"),
-    )
-    group = F.xxhash64("block", "home", "tile", "part").alias("group")
-    met = home.unionByName(guest).select(group, "role", "block", "id", "unit")
-    met = met.repartition(4 * default_parallelism(spark), "group").sortWithinPartitions("group", "role")
+    width = max(SUBSPACES, 1 << max(0, longest - 1).bit_length())
+    units = materialize(_unit_vectors(given.where("id IS NOT NULL"), width), "unit-vectors")
+    n = units.count()
+    tiles = max(1, -(-n // TILE), min(SPREAD, n // SMALL))
+    # Each group gets a partition of its own.
+    met = tile_pairs(units, tiles).repartitionById(tiles * (tiles + 1) // 2, F.col("group"))
+    met = met.sortWithinPartitions("group", "role")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in consecutive_groups(batches, "group"):
             ids, role = table["id"].to_numpy(), table["role"].to_numpy()
-            own = int(np.searchsorted(role, 1))
+            alone = role[0] == 2
+            second = 0 if alone else int(np.searchsorted(role, 1))
             units = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(-1, width)
             both = np.hstack([units, rotate(units)])
+            home, guests = both if alone else both[:second], both[second:]
             counts = np.zeros(len(ids), np.int64)
             found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for a, b in _links(both[:own], both[own:], table["block"][0].as_py(), limit, threshold):
-                b = b + own
-                # Within a tile both orders of a pair meet; one counts.
-                once = (role[b] == 2) | (ids[a] < ids[b])
-                a, b = a[once], b[once]
+            for a, b in _links(home, guests, 2 - 2 * threshold, threshold):
+                b = b + second
+                if alone:
+                    # Both orders of a pair meet; one counts.
+                    once = ids[a] < ids[b]
+                    a, b = a[once], b[once]
                 np.add.at(counts, a, 1)
                 np.add.at(counts, b, 1)
                 found.append((ids[a], ids[b]))

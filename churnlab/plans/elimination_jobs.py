@@ -84,11 +84,12 @@ def eliminate(frame: DataFrame, trials: pd.DataFrame, rounds: int, log_path: str
     left, total, results = trials, pd.Series(0, index=trials.index), []
     for number in range(1, rounds + 1):
         part = frame.join(splits.where(F.col("split") == number).drop("split"), KEY)
-        part = M.training_frame(part.select("features", S.label, "in_test"))
+        part = M.training_frame(part.select("features", S.label, "in_test"), fits=batch)
         missing = left[[(number, trial) not in logged for trial in left.index]]
         alike = [group for _, group in missing.groupby(["criterion", "min_samples_leaf"])]
         for start in range(0, len(alike), batch):
-            found = [g for gains in M.parallel(lambda group: holdout_gains(part, group), alike[start : start + batch]) for g in gains]
+            fitted = M.parallel(lambda group: holdout_gains(part, group), alike[start : start + batch], part)
+            found = [g for gains in fitted for g in gains]
             append_trials(spark.createDataFrame([(number, *g) for g in found], LOG_SCHEMA), log_path)
             logged |= {(number, trial): gain for trial, gain in found}
         part.unpersist()

@@ -67,3 +67,13 @@ def test_boosting_stops_at_the_first_stall():
     auc = {1: None, 2: 0.6, 3: 0.7, 4: 0.7, 5: 0.65, 6: 0.9}
     assert best_before_stall(auc, 2) == 3
     assert best_before_stall(auc, 3) == 6
+
+
+def test_training_partitions_follow_size_and_number_of_fits():
+    assert M.partitions_for(0) == M.partitions_for(M.SMALL_PARTITION) == 1
+    # A single fit uses several cores; fits side by side share them.
+    assert M.partitions_for(4_000_000) > 4
+    assert M.partitions_for(4_000_000, fits=100) == 1
+    # No partition of a large sample holds more than 64 MB of doubles.
+    for fits in (1, 100):
+        assert 8 * 3_000_000_000 / M.partitions_for(3_000_000_000, fits) <= 64_000_000

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from churnlab.operators.sampling import column_shuffled_copy
-from churnlab.operators.similarity import leaf_components, proximity_pairs, similar_pairs, weighted_segments
+from churnlab.operators.similarity import leaf_components, proximity_pairs, representative_pairs, similar_pairs, weighted_segments
 from churnlab.plans import common as C
 from churnlab.plans import forest_segment_jobs as jobs
 from churnlab.plans.forest_segment_jobs import histories_before_leaving, segment_drivers, ward_merges
@@ -97,6 +97,22 @@ def test_similar_pairs_match_brute_force_by_full_key(spark):
     assert got == want
 
 
+def test_representative_pairs_keep_every_link_in_few_rows(spark):
+    rng = random.Random(9)
+    lists = [[rng.randrange(2) for _ in range(8)] for _ in range(12)]
+    nodes = [(e % 15, 202001 + e // 15, lists[rng.randrange(12)]) for e in range(90)]
+    df = spark.createDataFrame(nodes, "numero_de_cliente long, foto_mes int, leaves array<int>")
+    rows = [((r[0], r[1]), (r[2], r[3]), r[4]) for r in representative_pairs(df, 8, 0.5).collect()]
+    own = {b: a for a, b, proximity in rows if proximity == 1}
+    links = {(a, b): proximity for a, b, proximity in rows if proximity < 1}
+    classes = len(set(own.values()))
+    assert len(own) == 90 and len(rows) <= 90 + classes * (classes - 1) // 2
+    for x, y in itertools.combinations(sorted(nodes), 2):
+        a, b = sorted((own[x[:2]], own[y[:2]]))
+        share = sum(i == j for i, j in zip(x[2], y[2])) / 8
+        assert (1.0 if a == b else links.get((a, b))) == (share if share >= 0.5 else None)
+
+
 def test_leaf_components_are_the_principal_components(spark):
     rng = np.random.default_rng(5)
     kinds = rng.integers(0, 4, size=(25, 6))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from churnlab.operators.relational import append_snapshots
+from churnlab.sources import panel
 from churnlab.sources.panel import clean_panel, validate_panel
 from churnlab.sources.sinks import append_scores, write_id_list, write_table
 
@@ -36,6 +37,17 @@ def test_append_months_and_validate_keys(spark):
     assert clean_panel(both).count() == 4
 
 
+def test_panel_partitions_follow_the_size_of_its_files(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "panel"))
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    size = panel.stored_bytes(stored)
+    assert size == sum(f.stat().st_size for f in (tmp_path / "panel").glob("*.parquet"))
+    monkeypatch.setattr(panel, "PARTITION_BYTES", size / 40)
+    assert clean_panel(stored).rdd.getNumPartitions() == 40
+    assert clean_panel(stored, columns=["ctrx_quarter"]).rdd.getNumPartitions() == 30
+    assert sorted(clean_panel(stored).collect()) == sorted(stored.collect())
+
+
 def test_score_store_replaces_a_rerun_replicate(spark, tmp_path):
     path = str(tmp_path / "store")
     s = spark.createDataFrame(

@@ -7,14 +7,13 @@ score the labelled month 202107, so their gain can be measured.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.scalar import keyed_uniform, row_gain
 from churnlab.operators import evaluation as E
 from churnlab.operators import models as M
+from churnlab.operators.boosting import fit_subspace_trees, running_means
 from churnlab.operators.sampling import add_canaries, undersample
 from churnlab.plans import common as C
 from churnlab.operators.ordering import with_scalars
@@ -122,42 +121,21 @@ def forest_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.leaf_indicator_columns(model, M.assemble(p, cols, keep=KEY), KEY)
 
 
-def _gain_of_mean(scored: DataFrame, member_cols: list[str]) -> DataFrame:
-    """Gain of the running mean score as members accumulate.
-
-    Each row carries its member scores as one array; a higher-order
-    function turns it into running means, and the long form is summed by
-    member count, so the plan size does not grow with the square of the
-    number of members."""
-    arr = F.array(*[F.col(c) for c in member_cols])
-    running = F.transform(
-        F.sequence(F.lit(1), F.lit(len(member_cols))),
-        lambda m: F.struct(
-            m.alias("members"),
-            (F.aggregate(F.slice(arr, 1, m), F.lit(0.0), lambda acc, x: acc + x) / m > BREAK_EVEN).alias("chosen"),
-        ),
-    )
-    long = scored.select("gain", F.explode(running).alias("r")).select("gain", "r.members", "r.chosen")
-    return long.groupBy("members").agg(
-        F.coalesce(F.sum(F.when(F.col("chosen"), F.col("gain"))), F.lit(0)).cast("long").alias("gain")
-    )
-
-
 def random_subspace_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty trees, each on all rows and a random half of the columns; gain
     of the mean score on 202107 as members are added."""
     data, future, cols = _train_score(spark, data_dir, fits=50)
-    subsets = M.random_subsets(cols, 50, 0.5, SEED)
-
-    def fit(i):
-        slicer = VectorSlicer(inputCol="features", outputCol=f"__f{i}", indices=subsets[i])
-        t = M.tree(6, 100, seed=SEED + i).setFeaturesCol(f"__f{i}").setPredictionCol(f"m{i}")
-        return Pipeline(stages=[slicer, t]).fit(data)
-
-    members = M.parallel(fit, range(len(subsets)), data)
-    base = future.select(KEY + ["features"] + [row_gain(S.label).alias("gain")])
-    scored = M.add_member_scores(members, checkpoint(base), "m", chunk=10)
-    return _gain_of_mean(scored, [f"m{i}" for i in range(len(members))])
+    members = fit_subspace_trees(data, M.random_subsets(cols, 50, 0.5, SEED), depth=6, min_leaf=100)
+    data.unpersist()
+    scored = running_means(members, future.select("features", row_gain(S.label).alias("gain")))
+    # A sum per number of members, so that no row is repeated for each of them.
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("means")[i] > BREAK_EVEN, F.col("gain"))), F.lit(0)).cast("long")
+        for i in range(len(members))
+    ]
+    return scored.agg(F.array(*sums).alias("gains")).select(F.posexplode("gains").alias("at", "gain")).select(
+        (F.col("at") + 1).alias("members"), "gain"
+    )
 
 
 def out_of_bag(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:

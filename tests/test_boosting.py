@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_jobs_do_not_grow_with_the_number_of_models(spark, sample):
     assert jobs[0] == jobs[1]
 
 
+def test_subspace_trees_share_their_passes_and_equal_single_trees(spark, sample):
+    tracker, jobs, subsets = spark.sparkContext.statusTracker(), [], [[0, 1], [1, 2], [0, 2], [1]]
+    for some in (subsets[:1], subsets):
+        spark.sparkContext.setJobGroup(f"subspaces-{len(some)}", "")
+        models = B.fit_subspace_trees(sample, some, depth=3, min_leaf=50)
+        jobs.append(len(tracker.getJobIdsForGroup(f"subspaces-{len(some)}")))
+    assert jobs[0] == jobs[1]
+    for model, own in zip(models, subsets):
+        assert set(model.feature[model.threshold < np.inf]) <= set(own)
+    means = B.running_means(models[:1], sample).select("target", F.col("means")[0].alias("own"))
+    single = M.tree(3, 50).fit(VectorSlicer(inputCol="features", outputCol="some", indices=[0, 1]).transform(sample).select(
+        "target", F.col("some").alias("features")))
+    shares = {round(r.own, 6) for r in means.distinct().collect()}
+    leaves = {round(r.value, 6) for r in M.tree_nodes(single, ["x0", "x1"], spark).where("is_leaf").collect()}
+    # Limits of bins may differ a little, so the shares of the leaves are compared as a whole.
+    assert abs(len(shares) - len(leaves)) <= 1 and max(shares) == pytest.approx(max(leaves), abs=0.05)
+
+
 def test_best_split_leaves_enough_rows_on_both_sides():
     # One feature, one node, four bins: rows and residuals.
     sums = np.array([[[[2.0, 6.0, 6.0, 0.0]], [[-2.0, -3.0, 6.0, 0.0]]]])

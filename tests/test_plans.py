@@ -7,8 +7,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnlab.operators.history import wide_history
 from churnlab.plans.catalog import JOBS
+from churnlab.session import checkpoint
 
 
 def _plan(df) -> str:
@@ -55,3 +58,16 @@ def test_ordered_jobs_have_no_panel_sized_global_window(spark, sf0001, name):
         if "Window [" in line and "Exchange SinglePartition" in "\n".join(lines[i + 1:i + 4]):
             block = "\n".join(lines[i + 1:i + 8])
             assert "HashAggregate" in block, block
+
+
+def test_wide_matrix_is_put_in_order_before_it_is_widened(spark):
+    """Sorting the finished matrix would move every derived column through the sort."""
+    rows = spark.range(60).select(
+        (F.col("id") % 12).alias("numero_de_cliente"), (202101 + F.col("id") % 5).cast("int").alias("foto_mes"), F.rand(1).alias("v")
+    )
+    panel = checkpoint(rows)
+    wide = wide_history(panel, ["v"], by_period=True)
+    for part in wide.select("foto_mes").rdd.glom().collect():
+        assert part == sorted(part)
+    assert sorted(wide.collect()) == sorted(wide_history(panel, ["v"]).collect())
+    assert wide._jdf.queryExecution().optimizedPlan().children().head().nodeName() == "Sort"

@@ -56,6 +56,20 @@ def test_jobs_do_not_grow_with_the_number_of_models(spark, sample):
     assert jobs[0] == jobs[1]
 
 
+def test_small_samples_serve_many_models_in_one_job(spark, sample):
+    how = B.Growth(rounds=3, min_leaf=20, feature_share=0.7, depth=3)
+    # Two copies for three models give the same models as one copy, and all seeds need the jobs of one.
+    binned, limits = B._binned(sample, B._limits(sample, 31)).persist(), B._limits(sample, 31)
+    for one, two in zip(B._grow(binned, limits, [1, 2, 3], how), B._grow(binned, limits, [1, 2, 3], how, copies=2)):
+        np.testing.assert_allclose(one.value, two.value)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for seeds in ([1], list(range(1, 25))):
+        spark.sparkContext.setJobGroup(f"seeds-{len(seeds)}", "")
+        B.fit_boosted(sample, seeds, how)
+        jobs.append(len(tracker.getJobIdsForGroup(f"seeds-{len(seeds)}")))
+    assert jobs[0] == jobs[1]
+
+
 def test_subspace_trees_share_their_passes_and_equal_single_trees(spark, sample):
     tracker, jobs, subsets = spark.sparkContext.statusTracker(), [], [[0, 1], [1, 2], [0, 2], [1]]
     for some in (subsets[:1], subsets):

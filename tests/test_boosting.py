@@ -70,6 +70,25 @@ def test_small_samples_serve_many_models_in_one_job(spark, sample):
     assert jobs[0] == jobs[1]
 
 
+def test_growth_stops_when_asked_and_fits_no_tree_twice(spark, sample):
+    asked = []
+
+    def enough(model):
+        asked.append(len(model.value))
+        return len(asked) == 2
+
+    spark.sparkContext.setJobGroup("until", "")
+    model = B.fit_until(sample, 1, B.Growth(rounds=100, min_leaf=20, feature_share=0.7, depth=3), enough)
+    assert asked == [B.RENEWED, 2 * B.RENEWED] and len(model.value) == asked[-1]
+    # A job per level, and a few for the value bins.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("until")) <= 3 * asked[-1] + 5
+    rows = B.margins_by_round(model, sample, ["id"], after=30).toPandas()
+    assert sorted(rows["round"].unique()) == [31, 32]
+    last = rows[rows["round"] == 32].set_index("id").margin
+    prob = B.mean_probability([model], sample).toPandas().set_index("id").prob
+    np.testing.assert_allclose(1 / (1 + np.exp(-2 * last)), prob[last.index])
+
+
 def test_subspace_trees_share_their_passes_and_equal_single_trees(spark, sample):
     tracker, jobs, subsets = spark.sparkContext.statusTracker(), [], [[0, 1], [1, 2], [0, 2], [1]]
     for some in (subsets[:1], subsets):
